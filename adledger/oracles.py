@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Tests run each statement over the same Parquet tables, registered as views
+under their table names, and compare with the Spark result.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
