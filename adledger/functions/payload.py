@@ -55,6 +55,11 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     Keeps every input column and adds: event_id, user_id, event_type,
     product_id (text), event_timestamp, revenue (double), present_keys.
     Field values are null on rejected rows.
+
+    The decoded record is produced by a one-row generator.  Predicates on its
+    fields cannot be pushed below a generator, so a later filter such as
+    "accepted only" reads the record instead of re-running the JSON parse
+    inside the filter.
     """
     doc = messages.withColumn(TEXT, F.expr("try_validate_utf8(CAST(payload AS STRING))"))
     doc = doc.withColumn(DOC, F.expr(f"try_parse_json({TEXT})"))
@@ -69,24 +74,24 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
         .when(~(ts_ok & rev_ok), F.lit(S.REASON_SCHEMA))
     )
     doc = doc.withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
+    # The parsed document is kept only for accepted payloads.
+    doc = doc.withColumn(DOC, F.when(F.col("reason").isNull(), F.col(DOC)))
 
     def text_field(name: str) -> Column:
-        return F.when(accepted, F.expr(f"variant_get({DOC}, '$.{name}', 'string')"))
+        return F.expr(f"variant_get({DOC}, '$.{name}', 'string')").alias(name)
 
     def number_field(name: str) -> Column:
-        return F.when(accepted, F.expr(f"try_variant_get({DOC}, '$.{name}', 'double')"))
-
-    out = doc.select(
-        *[c for c in messages.columns],
-        F.when(~accepted, F.lit(S.STAGE_PARSE)).alias("stage"),
-        "reason",
-        text_field("event_id").alias("event_id"),
-        text_field("user_id").alias("user_id"),
-        text_field("event_type").alias("event_type"),
-        text_field("product_id").alias("product_id"),
-        number_field("event_timestamp").alias("event_timestamp"),
-        number_field("revenue").alias("revenue"),
-        F.when(accepted, F.array_sort(F.map_keys(F.col(FIELDS)))).alias("present_keys"),
+        return F.expr(f"try_variant_get({DOC}, '$.{name}', 'double')").alias(name)
+
+    record = F.struct(
+        F.when(F.col("reason").isNotNull(), F.lit(S.STAGE_PARSE)).alias("stage"),
+        F.col("reason").alias("reason"),
+        text_field("event_id"),
+        text_field("user_id"),
+        text_field("event_type"),
+        text_field("product_id"),
+        number_field("event_timestamp"),
+        number_field("revenue"),
+        F.when(F.col("reason").isNull(), F.array_sort(F.map_keys(F.col(FIELDS)))).alias("present_keys"),
     )
-    return out
+    return doc.select(*messages.columns, F.inline(F.array(record)))

@@ -131,16 +131,36 @@ def history_by_day_write(history: DataFrame, out_path: str) -> DataFrame:
     return history.sparkSession.read.parquet(out_path)
 
 
-def compact_store(cells: DataFrame, out_path: str) -> DataFrame:
+def compact_store(versions: DataFrame, out_path: str) -> DataFrame:
     """Keep only each cell's newest version, written in ascending row_key order.
 
-    Range partitioning gives every file a disjoint key range and sorted
-    contents, so Parquet statistics serve key lookups.  The caller switches
-    readers to ``out_path`` only after this returns, i.e. once it is complete.
+    ``versions`` are store cells with their batch; the newest version is the
+    greatest (batch, cell_ts).  Range partitioning gives every file a disjoint
+    key range and sorted contents, so Parquet statistics serve key lookups.
+    The output is a new folder; the caller points readers at it only after
+    this returns, i.e. once it is complete.
     """
-    latest = timeline.latest_versions(cells)
-    latest.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("errorifexists").parquet(out_path)
-    return cells.sparkSession.read.parquet(out_path)
+    latest = versions.groupBy("row_key", "family", "qualifier").agg(
+        F.max_by(F.struct("value", "cell_ts"), F.struct("batch", "cell_ts")).alias("v")
+    ).select("row_key", "family", "qualifier", "v.value", "v.cell_ts")
+    (
+        latest.withColumn("batch", F.lit(0).cast("bigint"))
+        .repartitionByRange("row_key")
+        .sortWithinPartitions("row_key")
+        .write.mode("errorifexists")
+        .partitionBy("batch")
+        .parquet(out_path)
+    )
+    return stores.read_timeline_store(versions.sparkSession, out_path)
+
+
+def set_current(spark: SparkSession, pointer_path: str, generation_path: str) -> None:
+    """Point readers at a complete store generation (a one-line text table)."""
+    spark.createDataFrame([(generation_path,)], "value string").coalesce(1).write.mode("overwrite").text(pointer_path)
+
+
+def current_generation(spark: SparkSession, pointer_path: str) -> str:
+    return spark.read.text(pointer_path).first()[0]
 
 
 REBUILD_ORDER = "struct(event_timestamp, event_type, product_id, revenue)"
@@ -196,23 +216,37 @@ def apply_hourly_batches(
 ) -> int:
     """Apply keyable deliveries to the timeline store one publish hour at a time.
 
-    The decode is staged once, partitioned by hour, so each batch reads only
-    its own files.  Batch b is written (committed) as store batch
-    ``first_store_batch + b`` before batch b+1 starts; re-running a batch
-    overwrites its partition, so the result does not change.  Returns the
-    number of batches.  The loop runs one distributed job per hour; no data
-    passes through the driver.
+    One distributed job decodes everything and resolves each hour's winning
+    versions, staged partitioned by hour.  Then batch b is committed as store
+    batch ``first_store_batch + b`` before batch b+1 starts; each commit reads
+    only its own staged partition.  Re-running a batch overwrites its
+    partition, so the result does not change.  Returns the number of batches.
+    No data passes through the driver.
     """
     spark = messages.sparkSession
     decoded = with_hourly_batch(ingest.decode(messages)).where(F.col("keyable"))
-    decoded.select(*_STAGED, "b").write.mode("overwrite").partitionBy("b").parquet(staging_path)
+    wide = ingest.with_cells(decoded.select(*S.PARSED_COLUMNS, "b"))
+    per_key = wide.groupBy("b", "row_key").agg(
+        F.expr(f"max_by({ingest.WINNER_CELLS}, {ingest.WINNER_ORDER})").alias("w"),
+        F.max("publish_time").alias("written_at"),
+    )
+    rows = per_key.select("b", "row_key", "w.*", "written_at")
+    staged_versions = rows.select(
+        "b",
+        "row_key",
+        F.lit(S.EVENT_FAMILY).alias("family"),
+        F.inline(
+            F.array(*[F.struct(F.lit(q).alias("qualifier"), F.col(q).alias("value")) for q in S.CELL_QUALIFIERS])
+        ),
+        F.col("written_at").alias("cell_ts"),
+    )
+    staged_versions.write.mode("overwrite").partitionBy("b").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     last = staged.agg(F.max("b")).first()[0]
     if last is None:
         return 0
     for b in range(int(last) + 1):
-        batch = staged.where(F.col("b") == b)
-        stores.write_timeline_batch(timeline_versions(batch), store_path, first_store_batch + b)
+        stores.write_timeline_batch(staged.where(F.col("b") == b), store_path, first_store_batch + b)
     return int(last) + 1
 
 

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adledger import schemas as S
-from adledger.operators import timeline as T
+from adledger.operators import timeline as timeline_ops
 
 
 def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
@@ -35,7 +36,7 @@ def write_history(rows: DataFrame, history_path: str, ingest_batch: str) -> None
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    schema = S.HISTORY_SCHEMA.add("ingest_batch", "string")
+    schema = T.StructType([*S.HISTORY_SCHEMA.fields, T.StructField("ingest_batch", T.StringType())])
     return spark.read.schema(schema).parquet(history_path).select(*S.HISTORY_COLUMNS)
 
 
@@ -47,13 +48,13 @@ def write_timeline_batch(versions: DataFrame, store_path: str, batch: int) -> No
 
 def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
     """All stored cell versions with their batch."""
-    schema = S.CELL_SCHEMA.add("batch", "bigint")
+    schema = T.StructType([*S.CELL_SCHEMA.fields, T.StructField("batch", T.LongType())])
     return spark.read.schema(schema).parquet(store_path)
 
 
 def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:
     """What a read of the store returns: one flat row per key, newest batch winning."""
-    return T.resolve_store(read_timeline_store(spark, store_path))
+    return timeline_ops.resolve_store(read_timeline_store(spark, store_path))
 
 
 def write_quarantine(rejects: DataFrame, quarantine_path: str, ingest_batch: str) -> None:

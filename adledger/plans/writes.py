@@ -23,3 +23,22 @@ def rebuild_timeline_from_history(spark: SparkSession, tables_dir: str) -> DataF
     """The timeline rebuilt from the history table, written as a key-sorted table."""
     out = new_run_dir(configure(spark), "rebuild_timeline") + "/timeline"
     return jobs.rebuild_timeline_from_history(tables.history(spark, tables_dir), out)
+
+
+def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table serialised as queue messages, read back as text lines."""
+    from adledger.operators import publish
+
+    out = new_run_dir(configure(spark), "publish_events") + "/messages"
+    publish.write_messages(publish.to_messages(tables.history(spark, tables_dir)), out)
+    return spark.read.text(out)
+
+
+def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click probabilities for the queued impressions, from a model trained on history."""
+    from adledger.operators import ingest, propensity
+
+    configure(spark)
+    model = propensity.train(tables.history(spark, tables_dir))
+    impressions = ingest.keyable_events(ingest.decode(tables.messages(spark, tables_dir)))
+    return propensity.score(model, impressions)

@@ -24,9 +24,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy stage at least one task per core.
+
+    A large input already has many file splits and is returned unchanged;
+    only an input with fewer splits than the default parallelism (a few big
+    row groups) is spread round-robin, which shuffles little by definition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw queue deliveries: message_id, publish_time, payload."""
-    return read_table(spark, tables_dir, AD_MESSAGES).select("message_id", "publish_time", "payload")
+    """Raw queue deliveries: message_id, publish_time, payload.
+
+    Decoding payloads is the most CPU-intensive step of every ingest job, so
+    the scan is spread over the available cores.
+    """
+    raw = read_table(spark, tables_dir, AD_MESSAGES).select("message_id", "publish_time", "payload")
+    return spread(raw)
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
