@@ -91,8 +91,9 @@ def anomalous_timeline_keys(cells: DataFrame) -> DataFrame:
     k = cells.select("row_key").distinct()
     user = keys.key_user("row_key")
     num = keys.key_number("row_key")
-    n = F.expr("try_cast(substring_index(row_key, '#', -1) AS BIGINT)")
-    event_ms = F.expr(f"try_subtract({S.MAX_TIMESTAMP_MS}L, try_cast(substring_index(row_key, '#', -1) AS BIGINT))")
+    # The number text as an integer of any size (38 digits); null if it is not one.
+    n = F.when(num.rlike("^-?[0-9]+$"), num.try_cast("decimal(38,0)"))
+    event_ms = F.lit(S.MAX_TIMESTAMP_MS).cast("decimal(38,0)") - n
     y2000_ms, y2100_ms = 946684800000, 4102444800000
     reasons = F.array_compact(
         F.array(
@@ -100,7 +101,7 @@ def anomalous_timeline_keys(cells: DataFrame) -> DataFrame:
             F.when((user != "None") & ~user.rlike("^user_[0-9]+$"), F.lit("non_canonical_user")),
             F.when(num.startswith("-"), F.lit("negative_time")),
             F.when(
-                n.isNotNull() & (event_ms.isNull() | (event_ms < y2000_ms) | (event_ms >= y2100_ms)),
+                n.isNotNull() & ((event_ms < y2000_ms) | (event_ms >= y2100_ms)),
                 F.lit("far_time"),
             ),
         )

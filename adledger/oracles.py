@@ -1,7 +1,194 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Tests run each statement over the same Parquet tables, registered as views
-under their table names, and compare with the Spark result.
+Each statement runs over the same Parquet tables registered as views under
+their table names.  Tests compare it with the Spark result.  Dates and hours
+are taken in UTC explicitly, text compares byte-wise, and double-to-integer
+conversions truncate (``trunc``) as Spark's casts do.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+_DAY = "CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE)"
+_KEY_USER = "regexp_extract(row_key, '^(.*)#', 1)"
+
+FLATTEN_CELLS = f"""
+SELECT row_key, {_KEY_USER} AS user_id,
+       first(value ORDER BY cell_ts DESC, family DESC) FILTER (WHERE qualifier = 'event_type') AS event_type,
+       first(value ORDER BY cell_ts DESC, family DESC) FILTER (WHERE qualifier = 'product_id') AS product_id,
+       first(value ORDER BY cell_ts DESC, family DESC) FILTER (WHERE qualifier = 'revenue') AS revenue
+FROM timeline_snapshot GROUP BY row_key
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "flagship_recent_events": """
+WITH ad AS (
+  SELECT CAST(event_id AS VARCHAR) AS event_id,
+         'user_' || CAST(user_id AS VARCHAR) AS user_id,
+         CASE event_type WHEN 'view' THEN 'impression' WHEN 'purchase' THEN 'conversion' ELSE event_type END AS event_type,
+         CASE WHEN TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) IS NOT NULL
+              THEN 'PROD-' || chr(65 + CAST(((TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) % 5) + 5) % 5 AS INTEGER)) END AS product_id,
+         epoch_us(ts) / 1e6 AS event_timestamp,
+         CASE WHEN event_type = 'click' THEN value ELSE 0.0 END AS revenue
+  FROM events WHERE ts IS NOT NULL),
+keyed AS (
+  SELECT *, coalesce(user_id, 'None') || '#' ||
+            CAST(32503680000000 - CAST(trunc(event_timestamp * 1000) AS BIGINT) AS VARCHAR) AS row_key
+  FROM ad),
+won AS (
+  SELECT * FROM keyed QUALIFY row_number() OVER (
+    PARTITION BY row_key ORDER BY event_timestamp DESC, event_id DESC NULLS LAST,
+    event_type DESC NULLS LAST, product_id DESC NULLS LAST, revenue DESC NULLS LAST) = 1)
+SELECT coalesce(user_id, 'None') AS user_id,
+       CAST(row_number() OVER (PARTITION BY coalesce(user_id, 'None') ORDER BY row_key) AS INTEGER) AS pos,
+       row_key, coalesce(event_type, 'None') AS event_type, coalesce(product_id, 'None') AS product_id,
+       coalesce(CAST(revenue AS VARCHAR), 'None') AS revenue
+FROM won QUALIFY pos <= 5
+""",
+    "daily_revenue_by_product": f"""
+SELECT {_DAY} AS day, product_id, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks, sum(revenue) AS revenue
+FROM event_history WHERE event_timestamp IS NOT NULL GROUP BY ALL
+""",
+    "event_mix_by_day": f"""
+SELECT day, event_type, events, events / sum(events) OVER (PARTITION BY day) AS share
+FROM (SELECT {_DAY} AS day, event_type, count(*) AS events
+      FROM event_history WHERE event_timestamp IS NOT NULL GROUP BY ALL)
+""",
+    "click_through_rate_by_product": """
+SELECT product_id, impressions, clicks, conversions,
+       CASE WHEN impressions > 0 THEN clicks / impressions END AS ctr,
+       CASE WHEN clicks > 0 THEN conversions / clicks END AS cvr
+FROM (SELECT product_id,
+             count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+             count(*) FILTER (WHERE event_type = 'click') AS clicks,
+             count(*) FILTER (WHERE event_type = 'conversion') AS conversions
+      FROM event_history GROUP BY product_id)
+""",
+    "user_activity_summary": """
+SELECT user_id, count(*) AS rows,
+       count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'conversion') AS conversions,
+       count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('impression', 'click', 'conversion')) AS other_types,
+       sum(revenue) AS revenue, min(event_timestamp) AS first_seen, max(event_timestamp) AS last_seen
+FROM event_history WHERE user_id IS NOT NULL GROUP BY user_id
+""",
+    "top_users_by_revenue": """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, user_id) AS INTEGER) AS rank, user_id, revenue, clicks
+FROM (SELECT user_id, sum(revenue) AS revenue, count(*) AS clicks FROM event_history
+      WHERE user_id IS NOT NULL AND event_type = 'click' AND revenue IS NOT NULL GROUP BY user_id)
+QUALIFY rank <= 10
+""",
+    "daily_active_users": f"""
+SELECT {_DAY} AS day, count(DISTINCT user_id) AS active_users, count(*) AS events
+FROM event_history WHERE event_timestamp IS NOT NULL GROUP BY ALL
+""",
+    "daily_reach_by_product": f"""
+SELECT {_DAY} AS day, product_id, count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE event_type = 'impression') AS impressions
+FROM event_history WHERE event_timestamp IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
+""",
+    "hourly_event_volume": """
+SELECT date_trunc('hour', event_timestamp AT TIME ZONE 'UTC') AS hour, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'conversion') AS conversions,
+       count(DISTINCT user_id) AS users
+FROM event_history WHERE event_timestamp IS NOT NULL GROUP BY ALL
+""",
+    "rolling_revenue_7d": f"""
+WITH d AS (
+  SELECT {_DAY} AS day, product_id, sum(revenue) AS r, count(*) AS c FROM event_history
+  WHERE event_timestamp IS NOT NULL AND event_type = 'click' AND revenue IS NOT NULL GROUP BY ALL)
+SELECT day, product_id, r AS revenue_1d,
+       sum(r) OVER w AS revenue_7d, sum(c) OVER w AS clicks_7d
+FROM d WINDOW w AS (PARTITION BY product_id ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+""",
+    "dedup_history": """
+SELECT user_id, event_type, product_id, event_timestamp, revenue, count(*) AS copies
+FROM event_history GROUP BY ALL
+""",
+    "revenue_rule_violations": """
+SELECT * FROM (
+  SELECT user_id, event_type, product_id, event_timestamp, revenue,
+         CASE WHEN revenue IS NULL THEN 'missing_revenue'
+              WHEN event_type = 'click' AND (revenue < 0.01 OR revenue > 1.50) THEN 'click_out_of_range'
+              WHEN (event_type IS NULL OR event_type <> 'click') AND revenue <> 0.0 THEN 'nonclick_revenue'
+         END AS rule
+  FROM event_history) WHERE rule IS NOT NULL
+""",
+    "last_click_attribution": """
+WITH b AS (SELECT * FROM event_history
+           WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL),
+conv AS (SELECT user_id, product_id, event_timestamp AS conversion_ts, row_number() OVER () AS cid
+         FROM b WHERE event_type = 'conversion'),
+cl AS (SELECT user_id, product_id, event_timestamp AS click_ts, revenue FROM b WHERE event_type = 'click'),
+m AS (SELECT conv.*, cl.click_ts, cl.revenue,
+             row_number() OVER (PARTITION BY cid ORDER BY cl.click_ts DESC NULLS LAST, cl.revenue DESC NULLS LAST) AS rn
+      FROM conv LEFT JOIN cl ON conv.user_id = cl.user_id AND conv.product_id = cl.product_id
+        AND cl.click_ts <= conv.conversion_ts AND cl.click_ts >= conv.conversion_ts - INTERVAL 7 DAYS)
+SELECT user_id, product_id, conversion_ts, click_ts, revenue AS click_revenue, click_ts IS NOT NULL AS attributed
+FROM m WHERE rn = 1
+""",
+    "latest_versions": """
+SELECT row_key, family, qualifier, arg_max(value, cell_ts) AS value, max(cell_ts) AS cell_ts
+FROM timeline_snapshot GROUP BY ALL
+""",
+    "flatten_cells": FLATTEN_CELLS,
+    "recent_events_per_user": f"""
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY row_key) AS INTEGER) AS pos,
+       row_key, event_type, product_id, revenue
+FROM ({FLATTEN_CELLS}) QUALIFY pos <= 5
+""",
+    "recent_events": f"""
+SELECT CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS pos, row_key, event_type, product_id, revenue
+FROM ({FLATTEN_CELLS}) WHERE user_id = 'user_100' QUALIFY pos <= 5
+""",
+    "scan_from_key": f"""
+SELECT CAST(row_number() OVER (ORDER BY row_key) AS INTEGER) AS pos, row_key, user_id, event_type, product_id, revenue
+FROM ({FLATTEN_CELLS}) WHERE row_key >= 'user_10#' QUALIFY pos <= 5
+""",
+    "literal_profile_scan": f"""
+WITH f AS ({FLATTEN_CELLS}),
+r AS (SELECT request_id, user_id, user_id || '#' AS start_key FROM lookup_requests
+      WHERE user_id IS NOT NULL AND user_id <> '')
+SELECT request_id, user_id, pos, row_key, event_type, product_id, revenue, starts_with(row_key, start_key) AS own
+FROM (SELECT r.request_id, r.user_id, r.start_key, f.row_key, f.event_type, f.product_id, f.revenue,
+             CAST(row_number() OVER (PARTITION BY r.request_id ORDER BY f.row_key) AS INTEGER) AS pos
+      FROM r JOIN f ON f.row_key >= r.start_key)
+WHERE pos <= 5
+""",
+    "most_requested_users": f"""
+WITH c AS (SELECT user_id, count(*) AS requests FROM lookup_requests
+           WHERE user_id IS NOT NULL AND user_id <> '' GROUP BY user_id),
+t AS (SELECT CAST(row_number() OVER (ORDER BY requests DESC, user_id) AS INTEGER) AS rank, user_id, requests
+      FROM c QUALIFY rank <= 10)
+SELECT rank, user_id, requests,
+       EXISTS (SELECT 1 FROM ({FLATTEN_CELLS}) f WHERE f.user_id = t.user_id) AS found
+FROM t
+""",
+    "anomalous_timeline_keys": """
+WITH k AS (SELECT DISTINCT row_key FROM timeline_snapshot),
+p AS (SELECT row_key, regexp_extract(row_key, '^(.*)#', 1) AS u, regexp_extract(row_key, '#([^#]*)$', 1) AS n FROM k),
+q AS (SELECT *, CASE WHEN regexp_full_match(n, '-?[0-9]+') THEN TRY_CAST(n AS HUGEINT) END AS num FROM p),
+r AS (SELECT row_key, u AS user_id, list_filter([
+        CASE WHEN u = 'None' THEN 'no_user' END,
+        CASE WHEN u <> 'None' AND NOT regexp_full_match(u, 'user_[0-9]+') THEN 'non_canonical_user' END,
+        CASE WHEN starts_with(n, '-') THEN 'negative_time' END,
+        CASE WHEN num IS NOT NULL AND (32503680000000 - num < 946684800000 OR 32503680000000 - num >= 4102444800000)
+             THEN 'far_time' END], lambda x: x IS NOT NULL) AS reasons FROM q)
+SELECT row_key, user_id, list_sort(reasons) AS reasons FROM r WHERE len(reasons) > 0
+""",
+    "duplicate_deliveries": """
+SELECT message_id, min(publish_time) AS publish_time, count(*) AS deliveries
+FROM ad_messages GROUP BY message_id HAVING count(*) > 1
+""",
+    "request_outcome_summary": f"""
+WITH users AS (SELECT DISTINCT user_id FROM ({FLATTEN_CELLS})),
+a AS (SELECT r.received_at, r.user_id,
+             CASE WHEN r.user_id IS NULL OR r.user_id = '' THEN 400
+                  WHEN r.user_id IN (SELECT user_id FROM users) THEN 200 ELSE 404 END AS status
+      FROM lookup_requests r)
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour, CAST(status AS INTEGER) AS status,
+       count(*) AS requests, count(DISTINCT user_id) AS distinct_users
+FROM a GROUP BY ALL
+""",
+}
