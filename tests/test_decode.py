@@ -18,7 +18,7 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def reference_decode(payload: bytes):
+def plain_decode(payload: bytes):
     """(reason, fields) by the rules: UTF-8, one strict JSON value, an object, numeric times."""
     try:
         text = payload.decode("utf-8")
@@ -90,18 +90,18 @@ def test_hand_made_payloads(spark):
             assert stage in (None, S.STAGE_KEY), (payload, stage, reason)
         else:
             assert (stage, reason) == (S.STAGE_PARSE, expected), (payload, stage, reason)
-        assert reference_decode(payload)[0] == expected, payload
+        assert plain_decode(payload)[0] == expected, payload
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_matches_reference_on_tables(spark, data_root, folder):
+def test_decode_matches_plain_reading_on_tables(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     decoded = ingest.decode(tables.messages(spark, tables_dir)).select(
         "message_id", "payload", "stage", "reason", *S.PARSED_COLUMNS[2:]
     )
     mismatches = []
     for r in decoded.toLocalIterator():
-        reason, doc = reference_decode(bytes(r.payload))
+        reason, doc = plain_decode(bytes(r.payload))
         spark_reason = r.reason if r.stage == S.STAGE_PARSE else None
         if spark_reason != reason:
             mismatches.append((r.message_id, bytes(r.payload)[:80], spark_reason, reason))
