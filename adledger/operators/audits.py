@@ -76,16 +76,31 @@ def republished_events(decoded: DataFrame) -> DataFrame:
 
 
 def collision_report(decoded: DataFrame) -> DataFrame:
-    """Keys where distinct events of one user in one millisecond collapsed, and the winner."""
+    """Keys where distinct events of one user in one millisecond collapsed, and the winner.
+
+    Two aggregation levels: per (key, event_id, event_timestamp) and per key,
+    so the distinct count needs no row expansion.
+    """
     wide = with_cells(keyable_events(decoded))
-    ident = F.struct(F.col("event_id"), F.col("event_timestamp"))
-    per_key = wide.groupBy("row_key").agg(
+    per_event = wide.groupBy("row_key", "event_id", "event_timestamp").agg(
+        F.first("key_user").alias("key_user"),
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"max({WINNER_ORDER})").alias("order"),
+    )
+    per_key = per_event.groupBy("row_key").agg(
         F.first("key_user").alias("user_id"),
-        F.countDistinct(ident).alias("events"),
-        F.count(F.lit(1)).alias("deliveries"),
-        F.expr(f"max_by(event_id, {WINNER_ORDER})").alias("winner_event_id"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum("n").alias("deliveries"),
+        F.max("order").alias("winner"),
+    )
+    return per_key.where(F.col("events") > 1).select(
+        "row_key",
+        "user_id",
+        "events",
+        "deliveries",
+        F.col("winner.event_id").alias("winner_event_id"),
+        (F.col("events") - 1).alias("lost_events"),
     )
-    return per_key.where(F.col("events") > 1).withColumn("lost_events", F.col("events") - 1)
 
 
 def sink_reconciliation(decoded: DataFrame) -> DataFrame:

@@ -173,9 +173,8 @@ def rebuild_timeline_rows(history: DataFrame) -> DataFrame:
         F.concat(
             keys.user_text("user_id"),
             F.lit("#"),
-            F.expr(
-                f"{S.MAX_TIMESTAMP_MS}L - CAST(floor(unix_micros(event_timestamp) / 1000D) AS BIGINT)"
-            ).cast("string"),
+            # Milliseconds truncated toward zero, also before 1970.
+            F.expr(f"{S.MAX_TIMESTAMP_MS}L - (unix_micros(event_timestamp) div 1000L)").cast("string"),
         ).alias("row_key"),
         "event_timestamp",
         "event_type",

@@ -14,8 +14,8 @@ from adledger.functions import keys
 
 
 def as_ad_events(events: DataFrame) -> DataFrame:
-    k = F.get_json_object("props", "$.k").cast("bigint")
-    letter = F.expr("char(65 + CAST(pmod(CAST(get_json_object(props, '$.k') AS BIGINT), 5) AS INT))")
+    k = F.get_json_object("props", "$.k").try_cast("bigint")
+    letter = F.expr("char(65 + CAST(pmod(try_cast(get_json_object(props, '$.k') AS BIGINT), 5) AS INT))")
     # The session time zone is UTC (see adledger.session), so the cast reads
     # the wall-clock time as UTC.
     ts_micros = F.unix_micros(F.col("ts").cast("timestamp"))
