@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adledger import schemas as S
 from adledger.functions import time
+from adledger.operators import keyscan
 from adledger.operators.timeline import recent_events_per_user
 
 _EVENT_FIELDS = ("row_key", *S.CELL_QUALIFIERS)
@@ -115,50 +116,15 @@ def literal_profile_scan(requests: DataFrame, rows: DataFrame, limit: int = 5) -
 
     For start key ``user_id#`` the answer is the first ``limit`` timeline rows
     with row_key >= start key, so short or unknown users get the next users'
-    rows.  Computed for all requests at once without a single-task sort:
-
-    1. distinct start keys and row keys are range-partitioned together;
-    2. each row gets its global rank from per-partition offsets (a table of
-       one row per partition);
-    3. each start key gets the rank of its first row >= it, and the answers
-       are an equi-join on rank, joined back to the requests by start key.
+    rows.  Distinct start keys are answered in one range-partitioned pass
+    (``adledger.operators.keyscan``) and joined back to the requests; a hot
+    requested id is one start key, and adaptive execution splits its side of
+    the join.
     """
-    spark = rows.sparkSession
     valid = requests.where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
-    start_of = F.concat(F.col("user_id"), F.lit("#"))
-    # A start key sorts before an equal row key, so that row counts as ">= start".
-    starts = valid.select(start_of.alias("k")).distinct().withColumn("is_row", F.lit(0))
-    keys_ = rows.select(F.col("row_key").alias("k"), F.lit(1).alias("is_row"))
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (
-        starts.unionByName(keys_)
-        .repartitionByRange(n_parts, "k", "is_row")
-        .withColumn("part", F.spark_partition_id())
-    )
-    upto = Window.partitionBy("part").orderBy("k", "is_row").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("rows_upto", F.sum("is_row").over(upto))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so this table is bounded by the partition count.
-    offsets = (
-        local.groupBy("part")
-        .agg(F.sum("is_row").alias("n"))
-        .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    )
-    ranked = local.join(F.broadcast(offsets), "part").withColumn(
-        "grank", F.col("rows_upto") + F.col("offset")
-    )
-    row_ranks = ranked.where(F.col("is_row") == 1).select(F.col("k").alias("row_key"), "grank")
-    start_ranks = ranked.where(F.col("is_row") == 0).select(
-        F.col("k").alias("start_key"),
-        F.posexplode(F.sequence(F.col("grank") + 1, F.col("grank") + limit)).alias("i", "grank"),
-    )
-    hits = (
-        start_ranks.join(row_ranks, "grank")
-        .join(rows.drop("user_id"), "row_key")
-        .select("start_key", (F.col("i") + 1).cast("int").alias("pos"), "row_key", *S.CELL_QUALIFIERS)
-    )
-    req = valid.select("request_id", "user_id", start_of.alias("start_key"))
-    return req.join(hits, "start_key").select(
+    req = valid.select("request_id", "user_id", F.concat(F.col("user_id"), F.lit("#")).alias("start_key"))
+    answers = keyscan.scan_from_keys(req.select("start_key"), rows.select("row_key", *S.CELL_QUALIFIERS), limit)
+    return req.join(answers, "start_key").select(
         "request_id",
         "user_id",
         "pos",

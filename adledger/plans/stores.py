@@ -20,19 +20,19 @@ from adledger import schemas as S
 from adledger.operators import timeline as timeline_ops
 
 
-def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+def overwrite_slice(df: DataFrame, path: str, column: str, value) -> None:
+    """Write ``df`` as the one partition ``column=value`` of the table at ``path``.
+
+    Only that partition's folder is replaced, so re-running a batch rewrites
+    it and leaves every other batch untouched, without listing the table.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def write_history(rows: DataFrame, history_path: str, ingest_batch: str) -> None:
     """Write history rows as batch ``ingest_batch``, replacing only that batch."""
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.HISTORY_SCHEMA.fields])
-    _overwrite_partition(typed.withColumn("ingest_batch", F.lit(ingest_batch)), history_path, "ingest_batch")
+    overwrite_slice(typed, history_path, "ingest_batch", ingest_batch)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -42,8 +42,8 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
 
 def write_timeline_batch(versions: DataFrame, store_path: str, batch: int) -> None:
     """Write cell versions as ``batch``; each file is sorted by row key."""
-    cells = versions.select(*S.CELL_COLUMNS).withColumn("batch", F.lit(batch).cast("bigint"))
-    _overwrite_partition(cells.sortWithinPartitions("row_key"), store_path, "batch")
+    cells = versions.select(*S.CELL_COLUMNS)
+    overwrite_slice(cells.sortWithinPartitions("row_key"), store_path, "batch", int(batch))
 
 
 def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -58,11 +58,7 @@ def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def write_quarantine(rejects: DataFrame, quarantine_path: str, ingest_batch: str) -> None:
-    _overwrite_partition(
-        rejects.select(*S.REJECT_COLUMNS).withColumn("ingest_batch", F.lit(ingest_batch)),
-        quarantine_path,
-        "ingest_batch",
-    )
+    overwrite_slice(rejects.select(*S.REJECT_COLUMNS), quarantine_path, "ingest_batch", ingest_batch)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -109,3 +109,17 @@ def test_literal_scan_matches_brute_force(spark, cells):
 def test_scan_from_key_has_no_upper_bound(cells):
     got = timeline.scan_from_key(timeline.flatten_cells(cells), "user_102#", 5).collect()
     assert [r.row_key for r in got] == [key("user_103", T0 + 20.0001)]
+
+
+def test_literal_scan_across_small_batches(spark, cells):
+    # Two rows per Arrow batch and two partitions: start keys must carry
+    # over batch and partition boundaries.
+    old_batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        test_literal_scan_matches_brute_force(spark, cells)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
