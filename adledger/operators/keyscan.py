@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger import schemas as S
-from adledger.session import checkpoint_root
+from adledger.session import new_run_dir
 
 _CELLS = list(S.CELL_QUALIFIERS)
 SCAN_SCHEMA = (
@@ -120,11 +120,12 @@ def scan_from_keys(start_keys: DataFrame, rows: DataFrame, limit: int = 5) -> Da
     # A start key sorts before an equal row key, so that row counts as ">= start".
     ranged = both.repartitionByRange(n_parts, "k", "is_row").sortWithinPartitions("k", "is_row")
     # The scan's output is small (about ``limit`` rows per start key plus the
-    # heads).  It is checkpointed so that its three uses below see one and the
-    # same range partitioning: boundaries sampled from a shuffled input could
-    # differ between re-evaluations.
-    checkpoint_root(spark)
-    scanned = ranged.mapInArrow(_scan_partition(limit), SCAN_SCHEMA).checkpoint()
+    # heads).  It is written once to the shared folder so that its three uses
+    # below see one and the same range partitioning: boundaries sampled from a
+    # shuffled input could differ between re-evaluations.
+    out = new_run_dir(spark, "keyscan")
+    ranged.mapInArrow(_scan_partition(limit), SCAN_SCHEMA).write.parquet(out)
+    scanned = spark.read.parquet(out)
 
     hits = scanned.where(F.col("kind") == "hit").select("start_key", "pos", "row_key", *_CELLS)
     pending = scanned.where(F.col("kind") == "pending").select("start_key", F.col("pos").alias("found"), "part")

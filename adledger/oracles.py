@@ -17,6 +17,16 @@ SELECT row_key, {_KEY_USER} AS user_id,
 FROM timeline_snapshot GROUP BY row_key
 """
 
+USER_PROFILES = f"""
+SELECT user_id, CAST(count(*) AS INTEGER) AS event_count,
+       list(struct_pack(row_key := row_key, event_type := event_type, product_id := product_id, revenue := revenue)
+            ORDER BY pos) AS recent_events
+FROM (SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY row_key) AS pos,
+             row_key, event_type, product_id, revenue
+      FROM ({FLATTEN_CELLS}) QUALIFY pos <= 5)
+GROUP BY user_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "flagship_recent_events": """
 WITH ad AS (
@@ -190,5 +200,42 @@ a AS (SELECT r.received_at, r.user_id,
 SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour, CAST(status AS INTEGER) AS status,
        count(*) AS requests, count(DISTINCT user_id) AS distinct_users
 FROM a GROUP BY ALL
+""",
+    "user_sessions": """
+WITH b AS (SELECT user_id, event_type, event_timestamp, revenue FROM event_history
+           WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+l AS (SELECT *, lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS prev FROM b),
+f AS (SELECT *, CASE WHEN prev IS NULL OR event_timestamp - prev > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS starts FROM l),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_timestamp
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT user_id, CAST(session AS INTEGER) AS session, min(event_timestamp) AS session_start,
+       max(event_timestamp) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'conversion') AS conversions, sum(revenue) AS revenue
+FROM s GROUP BY ALL
+""",
+    "rebuild_timeline_from_history": """
+WITH k AS (
+  SELECT coalesce(user_id, 'None') AS u, event_timestamp, event_type, product_id, revenue,
+         coalesce(user_id, 'None') || '#' ||
+         CAST(32503680000000 - CAST(trunc(epoch_us(event_timestamp) / 1000.0) AS BIGINT) AS VARCHAR) AS row_key
+  FROM event_history WHERE event_timestamp IS NOT NULL)
+SELECT row_key, u AS user_id, coalesce(event_type, 'None') AS event_type, coalesce(product_id, 'None') AS product_id,
+       CASE WHEN revenue IS NULL THEN 'None' ELSE CAST(revenue AS VARCHAR) END AS revenue, versions
+FROM (SELECT *, count(*) OVER (PARTITION BY row_key) AS versions,
+             row_number() OVER (PARTITION BY row_key ORDER BY event_timestamp DESC NULLS LAST,
+               event_type DESC NULLS LAST, product_id DESC NULLS LAST, revenue DESC NULLS LAST) AS rn
+      FROM k) WHERE rn = 1
+""",
+    "user_profiles": USER_PROFILES,
+    "lookup_profiles": f"""
+WITH p AS ({USER_PROFILES})
+SELECT q.request_id, q.received_at, q.user_id,
+       CAST(CASE WHEN q.user_id IS NULL OR q.user_id = '' THEN 400
+                 WHEN p.user_id IS NULL THEN 404 ELSE 200 END AS INTEGER) AS status,
+       CAST(coalesce(p.event_count, 0) AS INTEGER) AS event_count,
+       coalesce(p.recent_events,
+                CAST([] AS STRUCT(row_key VARCHAR, event_type VARCHAR, product_id VARCHAR, revenue VARCHAR)[])) AS recent_events
+FROM lookup_requests q LEFT JOIN p ON q.user_id = p.user_id AND q.user_id <> ''
 """,
 }

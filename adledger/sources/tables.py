@@ -31,8 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     only an input with fewer splits than the default parallelism (a few big
     row groups) is spread round-robin, which shuffles little by definition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 

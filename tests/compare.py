@@ -40,6 +40,8 @@ def _norm(v):
         return ("n", float(v))
     if isinstance(v, (float, np.floating)):
         return ("n", float(f"{float(v):.9g}"))
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return ("l", tuple(_norm(x) for x in v))
     return ("s", str(v))

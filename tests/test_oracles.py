@@ -5,17 +5,21 @@ from __future__ import annotations
 import pytest
 
 from adledger.oracles import ORACLE_SQL
-from adledger.plans import queries
+from adledger.plans import queries, writes
 
 from tests.compare import assert_same
 
 
+def plan(name):
+    return getattr(queries, name, None) or getattr(writes, name)
+
+
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, sf_dir, name):
-    assert_same(getattr(queries, name)(spark, sf_dir), sf_dir, ORACLE_SQL[name])
+    assert_same(plan(name)(spark, sf_dir), sf_dir, ORACLE_SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = data_root + "/odd"
-    assert_same(getattr(queries, name)(spark, odd), odd, ORACLE_SQL[name])
+    assert_same(plan(name)(spark, odd), odd, ORACLE_SQL[name])
