@@ -69,17 +69,33 @@ def render_profiles_json(profiles: DataFrame) -> DataFrame:
     return profiles.select("user_id", doc.alias("profile_json"))
 
 
-def user_timeline_export(rows: DataFrame) -> DataFrame:
-    """Every user's full current timeline, newest first, as one record per user.
-
-    Unlike profiles, this is the whole timeline of each user, so the per-user
-    array grows with the user; it is meant for export files, not lookups.
+def rank_sorted_export(exported: DataFrame) -> DataFrame:
+    """Positions for an export written range-partitioned and sorted by (user_id, row_key).
+
+    ``exported`` carries ``_id`` from ``monotonically_increasing_id`` taken
+    after the sort: the partition in its upper bits, the row's place in the
+    partition in its lower 33 bits.  Per-partition counts (one row per
+    partition) turn it into a global rank; a user's position is its rank
+    minus the rank of the user's first row.  No user is gathered in one task.
     """
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("row_key").alias("newest_key"),
-        F.max("row_key").alias("oldest_key"),
-        F.array_sort(F.collect_list(_event_struct())).alias("timeline"),
+    local = exported.withColumn("_part", F.shiftright("_id", 33)).withColumn(
+        "_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        local.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    )
+    # One row per partition: bounded by the partition count.
+    ranked = local.join(F.broadcast(offsets), "_part").withColumn("_rank", F.col("_idx") + F.col("_offset"))
+    firsts = ranked.groupBy("user_id").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("events"))
+    return ranked.join(firsts, "user_id").select(
+        "user_id",
+        (F.col("_rank") - F.col("_first") + 1).alias("pos"),
+        "row_key",
+        *S.CELL_QUALIFIERS,
+        "events",
     )
 
 
@@ -105,7 +121,8 @@ def most_requested_users(requests: DataFrame, rows: DataFrame, k: int = 10) -> D
     top = counts.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     # Semi-join the k ids against the timeline's users: only k rows probe it.
-    known = rows.select("user_id").join(ranked.select("user_id"), "user_id", "left_semi").distinct()
+    # k rows: a broadcast bounded by k.
+    known = rows.select("user_id").join(F.broadcast(ranked.select("user_id")), "user_id", "left_semi").distinct()
     return ranked.join(known.withColumn("found", F.lit(True)), "user_id", "left").select(
         "rank", "user_id", "requests", F.coalesce(F.col("found"), F.lit(False)).alias("found")
     )

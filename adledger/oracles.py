@@ -237,5 +237,10 @@ SELECT q.request_id, q.received_at, q.user_id,
        coalesce(p.recent_events,
                 CAST([] AS STRUCT(row_key VARCHAR, event_type VARCHAR, product_id VARCHAR, revenue VARCHAR)[])) AS recent_events
 FROM lookup_requests q LEFT JOIN p ON q.user_id = p.user_id AND q.user_id <> ''
+""",
+    "user_timeline_export": f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY row_key) AS pos,
+       row_key, event_type, product_id, revenue, count(*) OVER (PARTITION BY user_id) AS events
+FROM ({FLATTEN_CELLS})
 """,
 }

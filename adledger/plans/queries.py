@@ -222,10 +222,6 @@ def render_profiles_json(spark, tables_dir):
     return profiles.render_profiles_json(profiles.user_profiles(_rows(spark, tables_dir), LOOKUP_SIZE))
 
 
-def user_timeline_export(spark, tables_dir):
-    return profiles.user_timeline_export(_rows(spark, tables_dir))
-
-
 def lookup_profiles(spark, tables_dir):
     requests = tables.lookup_requests(configure(spark), tables_dir)
     return profiles.lookup_profiles(requests, profiles.user_profiles(_rows(spark, tables_dir), LOOKUP_SIZE))

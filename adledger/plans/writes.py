@@ -42,3 +42,29 @@ def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = propensity.train(tables.history(spark, tables_dir))
     impressions = ingest.keyable_events(ingest.decode(tables.messages(spark, tables_dir)))
     return propensity.score(model, impressions)
+
+
+def user_timeline_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's full current timeline, newest first, written as one ordered export.
+
+    The files are range-partitioned and sorted by (user_id, row_key), so each
+    user's timeline is one contiguous run of rows, newest first; a user is
+    never gathered into a single task or record.  Returns the export read
+    back with each event's position in its user's timeline and the user's
+    event count.
+    """
+    from pyspark.sql import functions as F
+
+    from adledger.operators import profiles, timeline
+
+    configure(spark)
+    rows = timeline.flatten_cells(tables.timeline_snapshot(spark, tables_dir))
+    out = new_run_dir(spark, "timeline_export") + "/timeline"
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    (
+        rows.repartitionByRange(n_parts, "user_id", "row_key")
+        .sortWithinPartitions("user_id", "row_key")
+        .withColumn("_id", F.monotonically_increasing_id())
+        .write.parquet(out)
+    )
+    return profiles.rank_sorted_export(spark.read.parquet(out))

@@ -16,8 +16,12 @@ REQUIRED_CONF = {
 }
 
 # Settings for scale: adaptive execution re-plans joins from runtime sizes,
-# splits skewed partitions and coalesces small ones.
+# splits skewed partitions and coalesces small ones.  Joins are broadcast
+# only on measured shuffle sizes (the adaptive threshold), never on plan-time
+# estimates; larger sides fall back to sort-merge joins.
 SCALE_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
