@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adledger import schemas as S
 
-_NUMERIC_VARIANT = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
+_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 # Names of the helper columns added by ``decode_payloads``.
 TEXT = "_text"
@@ -22,15 +22,14 @@ DOC = "_doc"
 FIELDS = "_fields"
 
 
-def _is_number(field: str) -> Column:
-    """The VARIANT field is present, not JSON null, and a JSON number."""
-    t = f"schema_of_variant(variant_get({DOC}, '$.{field}'))"
-    return F.expr(f"{t} IN {_NUMERIC_VARIANT} OR {t} LIKE 'DECIMAL(%'")
+def _type_of(field: str) -> Column:
+    """The JSON type of a top-level field: null when absent, 'VOID' for JSON null."""
+    return F.expr(f"schema_of_variant(variant_get({DOC}, '$.{field}'))")
 
 
-def _is_absent_or_null(field: str) -> Column:
-    v = f"variant_get({DOC}, '$.{field}')"
-    return F.expr(f"{v} IS NULL OR is_variant_null({v})")
+def _absent_null_or_number(type_col: str) -> Column:
+    t = F.col(type_col)
+    return t.isNull() | (t == "VOID") | t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL(")
 
 
 def _single_json_value(text: str) -> Column:
@@ -64,9 +63,11 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     doc = messages.withColumn(TEXT, F.expr("try_validate_utf8(CAST(payload AS STRING))"))
     doc = doc.withColumn(DOC, F.expr(f"try_parse_json({TEXT})"))
     doc = doc.withColumn(FIELDS, F.expr(f"try_variant_get({DOC}, '$', 'map<string,variant>')"))
+    # Each numeric field's JSON type, computed once per payload.
+    doc = doc.withColumn("_ts_type", _type_of("event_timestamp")).withColumn("_rev_type", _type_of("revenue"))
 
-    ts_ok = _is_absent_or_null("event_timestamp") | _is_number("event_timestamp")
-    rev_ok = _is_absent_or_null("revenue") | _is_number("revenue")
+    ts_ok = _absent_null_or_number("_ts_type")
+    rev_ok = _absent_null_or_number("_rev_type")
     reason = (
         F.when(F.col(TEXT).isNull(), F.lit(S.REASON_BAD_UTF8))
         .when(F.col(DOC).isNull() | ~_single_json_value(TEXT), F.lit(S.REASON_MALFORMED))
@@ -92,6 +93,6 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
         text_field("product_id"),
         number_field("event_timestamp"),
         number_field("revenue"),
-        F.when(F.col("reason").isNull(), F.array_sort(F.map_keys(F.col(FIELDS)))).alias("present_keys"),
+        F.when(F.col("reason").isNull(), F.sort_array(F.map_keys(F.col(FIELDS)))).alias("present_keys"),
     )
     return doc.select(*messages.columns, F.inline(F.array(record)))

@@ -26,7 +26,7 @@ def user_profiles(rows: DataFrame, n: int = 5) -> DataFrame:
     return top.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("int").alias("event_count"),
         F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("pos"), _event_struct().alias("e")))),
+            F.sort_array(F.collect_list(F.struct(F.col("pos"), _event_struct().alias("e")))),
             lambda x: x["e"],
         ).alias("recent_events"),
     )

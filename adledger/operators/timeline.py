@@ -107,7 +107,7 @@ def anomalous_timeline_keys(cells: DataFrame) -> DataFrame:
         )
     )
     return (
-        k.select("row_key", user.alias("user_id"), F.array_sort(reasons).alias("reasons"))
+        k.select("row_key", user.alias("user_id"), F.sort_array(reasons).alias("reasons"))
         .where(F.size("reasons") > 0)
     )
 

@@ -47,16 +47,16 @@ def stage_decoded(messages: DataFrame, staging_path: str) -> DataFrame:
 def timeline_versions(decoded: DataFrame) -> DataFrame:
     """Winning cell versions per key of one batch of deliveries.
 
-    cell_ts is the publish time of the latest delivery with the key; it only
-    informs, since the batch number orders versions.
+    One aggregation on row_key gives the winner and cell_ts, the publish time
+    of the latest delivery with the key (it only informs: the batch number
+    orders versions).
     """
-    rows = ingest.timeline_from_messages(decoded)
-    published = (
-        decoded.where(F.col("keyable"))
-        .groupBy("row_key")
-        .agg(F.max("publish_time").alias("written_at"))
+    wide = ingest.with_cells(ingest.keyable_events(decoded))
+    per_key = wide.groupBy("row_key").agg(
+        F.expr(f"max_by({ingest.WINNER_CELLS}, {ingest.WINNER_ORDER})").alias("w"),
+        F.max("publish_time").alias("written_at"),
     )
-    return stores.rows_as_versions(rows.join(published, "row_key"), "written_at")
+    return stores.rows_as_versions(per_key.select("row_key", "w.*", "written_at"), "written_at")
 
 
 def ingest_batch(
@@ -72,40 +72,26 @@ def ingest_batch(
     Parses once (staged), appends history rows, upserts keyable events as
     timeline batch ``batch`` and quarantines rejects.  Every sink overwrites
     only its own batch partition, so re-running a batch changes nothing.
-    Returns what each sink received.
+    Returns what each sink received, counted from the written outputs, so the
+    report costs no further shuffle.
     """
+    spark = messages.sparkSession
     staged = stage_decoded(messages, staging_path)
     tag = f"batch-{batch:012d}"
     stores.write_history(ingest.history_rows(ingest.parse_events(staged)), history_path, tag)
     stores.write_timeline_batch(timeline_versions(staged), store_path, batch)
     stores.write_quarantine(ingest.rejected_events(staged), quarantine_path, tag)
-    return sink_report(staged)
-
-
-def sink_report(decoded: DataFrame) -> DataFrame:
-    """Rows each sink receives from a batch: one aggregation over the staged decode."""
-    parsed = F.col("stage").isNull() | (F.col("stage") == S.STAGE_KEY)
-    per_key = decoded.groupBy("row_key").agg(
-        F.count(F.when(parsed, 1)).alias("h"),
-        F.count(F.when(F.col("stage").isNotNull(), 1)).alias("r"),
-        F.count(F.when(F.col("keyable"), 1)).alias("v"),
-    )
-    totals = per_key.agg(
-        F.sum("h").alias("history"),
-        F.sum("r").alias("rejects"),
-        F.sum("v").alias("timeline_versions"),
-        F.count("row_key").alias("timeline_keys"),
-    )
-    return totals.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("sink"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("rows"))
-                    for n in ("history", "rejects", "timeline_versions", "timeline_keys")
-                ]
-            )
-        )
-    )
+    counts = staged.agg(
+        F.count(F.when(F.col("keyable"), 1)).alias("versions"),
+    ).first()
+    written = {
+        "history": spark.read.parquet(f"{history_path}/ingest_batch={tag}").count(),
+        "rejects": spark.read.parquet(f"{quarantine_path}/ingest_batch={tag}").count(),
+        "timeline_versions": counts["versions"],
+        # Three cells per key in the written batch.
+        "timeline_keys": spark.read.parquet(f"{store_path}/batch={batch}").count() // len(S.CELL_QUALIFIERS),
+    }
+    return spark.createDataFrame(list(written.items()), "sink string, rows bigint")
 
 
 def append_history(rows: DataFrame, history_path: str, ingest_batch: str) -> DataFrame:

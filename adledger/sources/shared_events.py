@@ -31,7 +31,7 @@ def as_ad_events(events: DataFrame) -> DataFrame:
         F.when(F.col("event_type") == "click", F.col("value"))
         .otherwise(F.lit(0.0))
         .alias("revenue"),
-        F.array_sort(
+        F.sort_array(
             F.array(*[F.lit(c) for c in ("event_id", "event_timestamp", "event_type", "product_id", "revenue", "user_id")])
         ).alias("present_keys"),
     )
