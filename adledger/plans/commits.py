@@ -1,0 +1,75 @@
+"""Replace a table slice without deleting anything: an append-only commit log.
+
+A table is a folder.  Each write of a slice (one batch, one micro-batch, one
+date) goes to a fresh ``<column>=<value>/run=<id>`` folder, and only after
+that write has finished is a record (slice, path, time) appended to the
+table's ``_commits`` log.  A read takes, per slice, the path of the latest
+record.  So
+
+* re-running a batch or replaying a micro-batch supersedes its earlier run
+  instead of duplicating it;
+* a write that dies half-way is never visible, having no record;
+* no file is ever removed or overwritten.
+
+The log holds one small row per slice write; reading it to plan a scan is
+metadata work, like listing files.  (Spark ignores folders starting with
+``_``, so the log is invisible to plain Parquet readers of the table.)
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG = "_commits"
+_LOG_SCHEMA = "slice string, path string, committed_at timestamp, run string"
+
+
+def new_run_id() -> str:
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:12]}"
+
+
+def record(spark: SparkSession, table: str, entries: list[tuple[str, str]], run: str) -> None:
+    """Append commit records (slice, path) for one finished run."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(s, p, now, run) for s, p in entries]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/{LOG}")
+
+
+def commit_slice(df: DataFrame, table: str, column: str, value) -> str:
+    """Write ``df`` as slice ``column=value`` of ``table`` and commit it; returns the run path."""
+    run = new_run_id()
+    path = f"{table}/{column}={value}/run={run}"
+    df.drop(column).write.mode("errorifexists").parquet(path)
+    record(df.sparkSession, table, [(f"{column}={value}", path)], run)
+    return path
+
+
+def committed_paths(spark: SparkSession, table: str) -> dict[str, str]:
+    """The latest committed path of every slice of ``table`` (empty if none)."""
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{table}/{LOG}")
+        latest = log.groupBy("slice").agg(F.max_by("path", F.struct("committed_at", "run")).alias("path"))
+        return {r.slice: r.path for r in latest.collect()}
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return {}
+        raise
+
+
+def read_committed(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+    """The committed content of ``table`` with its slice columns; None if nothing is committed.
+
+    ``schema`` (DDL, data columns plus slice columns) avoids inference.
+    """
+    paths = sorted(committed_paths(spark, table).values())
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", table)
+    if schema:
+        reader = reader.schema(schema + ", run string")
+    return reader.parquet(*paths).drop("run")

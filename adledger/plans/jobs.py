@@ -9,7 +9,7 @@ from adledger import schemas as S
 from adledger.functions import cells as C
 from adledger.functions import keys, time
 from adledger.operators import ingest, timeline
-from adledger.plans import stores
+from adledger.plans import commits, stores
 
 # Columns of the staged decode: everything the sinks need, the payload only
 # on rejected rows.
@@ -30,18 +30,20 @@ _STAGED = [
 ]
 
 
-def stage_decoded(messages: DataFrame, staging_path: str) -> DataFrame:
+def stage_decoded(messages: DataFrame, staging_root: str) -> DataFrame:
     """Decode every delivery once and write the result; both sinks read it back.
 
-    The written table cuts the lineage, so a lost executor re-reads staged
-    files instead of re-parsing payloads.
+    The written table (a fresh run folder under ``staging_root``) cuts the
+    lineage, so a lost executor re-reads staged files instead of re-parsing
+    payloads.
     """
     decoded = ingest.decode(messages)
     staged = decoded.select(
         *_STAGED, F.when(F.col("stage").isNotNull(), F.col("payload")).alias("payload")
     )
-    staged.write.mode("overwrite").parquet(staging_path)
-    return messages.sparkSession.read.parquet(staging_path)
+    path = f"{staging_root}/run={commits.new_run_id()}"
+    staged.write.mode("errorifexists").parquet(path)
+    return messages.sparkSession.read.parquet(path)
 
 
 def timeline_versions(decoded: DataFrame) -> DataFrame:
@@ -78,18 +80,16 @@ def ingest_batch(
     spark = messages.sparkSession
     staged = stage_decoded(messages, staging_path)
     tag = f"batch-{batch:012d}"
-    stores.write_history(ingest.history_rows(ingest.parse_events(staged)), history_path, tag)
-    stores.write_timeline_batch(timeline_versions(staged), store_path, batch)
-    stores.write_quarantine(ingest.rejected_events(staged), quarantine_path, tag)
-    counts = staged.agg(
-        F.count(F.when(F.col("keyable"), 1)).alias("versions"),
-    ).first()
+    history = stores.write_history(ingest.history_rows(ingest.parse_events(staged)), history_path, tag)
+    versions = stores.write_timeline_batch(timeline_versions(staged), store_path, batch)
+    rejects = stores.write_quarantine(ingest.rejected_events(staged), quarantine_path, tag)
+    counts = staged.agg(F.count(F.when(F.col("keyable"), 1)).alias("versions")).first()
     written = {
-        "history": spark.read.parquet(f"{history_path}/ingest_batch={tag}").count(),
-        "rejects": spark.read.parquet(f"{quarantine_path}/ingest_batch={tag}").count(),
+        "history": spark.read.parquet(history).count(),
+        "rejects": spark.read.parquet(rejects).count(),
         "timeline_versions": counts["versions"],
         # Three cells per key in the written batch.
-        "timeline_keys": spark.read.parquet(f"{store_path}/batch={batch}").count() // len(S.CELL_QUALIFIERS),
+        "timeline_keys": spark.read.parquet(versions).count() // len(S.CELL_QUALIFIERS),
     }
     return spark.createDataFrame(list(written.items()), "sink string, rows bigint")
 
@@ -103,18 +103,24 @@ def append_history(rows: DataFrame, history_path: str, ingest_batch: str) -> Dat
 def history_by_day_write(history: DataFrame, out_path: str) -> DataFrame:
     """Rewrite history partitioned by UTC event date (null date: its own partition).
 
-    Dynamic partition overwrite: a re-run replaces the dates it writes and
-    leaves the others.  Returns the table read back.
+    One job writes a fresh run folder partitioned by date; then one commit
+    record per written date makes it that date's current content.  A re-run
+    thus replaces the dates it writes and leaves the others, and nothing is
+    deleted.  Returns the table read back (filters on event_date prune files).
     """
+    spark = history.sparkSession
+    run = commits.new_run_id()
+    run_dir = f"{out_path}/run={run}"
     dated = history.select(*S.HISTORY_COLUMNS, time.utc_date("event_timestamp").alias("event_date"))
-    (
-        dated.repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(out_path)
-    )
-    return history.sparkSession.read.parquet(out_path)
+    dated.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(run_dir)
+    folders = sorted({f.split(run_dir + "/", 1)[1].split("/", 1)[0] for f in spark.read.parquet(run_dir).inputFiles()})
+    commits.record(spark, out_path, [(folder, f"{run_dir}/{folder}") for folder in folders], run)
+    return read_history_by_day(spark, out_path)
+
+
+def read_history_by_day(spark: SparkSession, path: str) -> DataFrame:
+    df = commits.read_committed(spark, path, stores.HISTORY_DDL + ", event_date date")
+    return df.select(*S.HISTORY_COLUMNS, "event_date")
 
 
 def compact_store(versions: DataFrame, out_path: str) -> DataFrame:
@@ -123,30 +129,24 @@ def compact_store(versions: DataFrame, out_path: str) -> DataFrame:
     ``versions`` are store cells with their batch; the newest version is the
     greatest (batch, cell_ts).  Range partitioning gives every file a disjoint
     key range and sorted contents, so Parquet statistics serve key lookups.
-    The output is a new folder; the caller points readers at it only after
-    this returns, i.e. once it is complete.
+    The output is a new store (one batch); the caller points readers at it
+    only after this returns, i.e. once it is complete.
     """
     latest = versions.groupBy("row_key", "family", "qualifier").agg(
         F.max_by(F.struct("value", "cell_ts"), F.struct("batch", "cell_ts")).alias("v")
     ).select("row_key", "family", "qualifier", "v.value", "v.cell_ts")
-    (
-        latest.withColumn("batch", F.lit(0).cast("bigint"))
-        .repartitionByRange("row_key")
-        .sortWithinPartitions("row_key")
-        .write.mode("errorifexists")
-        .partitionBy("batch")
-        .parquet(out_path)
-    )
+    ordered = latest.repartitionByRange("row_key").sortWithinPartitions("row_key")
+    commits.commit_slice(ordered, out_path, "batch", 0)
     return stores.read_timeline_store(versions.sparkSession, out_path)
 
 
 def set_current(spark: SparkSession, pointer_path: str, generation_path: str) -> None:
-    """Point readers at a complete store generation (a one-line text table)."""
-    spark.createDataFrame([(generation_path,)], "value string").coalesce(1).write.mode("overwrite").text(pointer_path)
+    """Point readers at a complete store generation (a record in the pointer's commit log)."""
+    commits.record(spark, pointer_path, [("current", generation_path)], commits.new_run_id())
 
 
 def current_generation(spark: SparkSession, pointer_path: str) -> str:
-    return spark.read.text(pointer_path).first()[0]
+    return commits.committed_paths(spark, pointer_path)["current"]
 
 
 REBUILD_ORDER = "struct(event_timestamp, event_type, product_id, revenue)"
@@ -225,8 +225,9 @@ def apply_hourly_batches(
         ),
         F.col("written_at").alias("cell_ts"),
     )
-    staged_versions.write.mode("overwrite").partitionBy("b").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staging = f"{staging_path}/run={commits.new_run_id()}"
+    staged_versions.write.mode("errorifexists").partitionBy("b").parquet(staging)
+    staged = spark.read.parquet(staging)
     last = staged.agg(F.max("b")).first()[0]
     if last is None:
         return 0

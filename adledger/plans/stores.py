@@ -1,55 +1,61 @@
 """Table layouts written by the jobs.
 
-history     Parquet, the fixed five-column schema, partitioned by ``ingest_batch``.
-            A job overwrites only its own batch partition (dynamic partition
-            overwrite), so a re-run or a replayed micro-batch rewrites instead of
-            duplicating, and every other row stays untouched.
+history     Parquet, the fixed five-column schema, sliced by ``ingest_batch``.
 timeline    Parquet cell versions (row_key, family, qualifier, value, cell_ts)
-            partitioned by ``batch``.  A later batch hides earlier versions of
-            the same cell on read; nothing is deleted on upsert.
-quarantine  Rejected deliveries with stage and reason, partitioned by ``ingest_batch``.
+            sliced by ``batch``.  A later batch hides earlier versions of the
+            same cell on read; nothing is deleted on upsert.
+quarantine  Rejected deliveries with stage and reason, sliced by ``ingest_batch``.
+
+Every slice is written through ``adledger.plans.commits``: a re-run or a
+replayed micro-batch supersedes its slice instead of duplicating it, every
+other slice stays untouched, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adledger import schemas as S
+from adledger.plans import commits
 from adledger.operators import timeline as timeline_ops
 
 
-def overwrite_slice(df: DataFrame, path: str, column: str, value) -> None:
-    """Write ``df`` as the one partition ``column=value`` of the table at ``path``.
-
-    Only that partition's folder is replaced, so re-running a batch rewrites
-    it and leaves every other batch untouched, without listing the table.
-    """
-    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+def write_slice(df: DataFrame, path: str, column: str, value) -> str:
+    """Write ``df`` as slice ``column=value`` of the table at ``path``, superseding any earlier run."""
+    return commits.commit_slice(df, path, column, value)
 
 
-def write_history(rows: DataFrame, history_path: str, ingest_batch: str) -> None:
+def write_history(rows: DataFrame, history_path: str, ingest_batch: str) -> str:
     """Write history rows as batch ``ingest_batch``, replacing only that batch."""
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.HISTORY_SCHEMA.fields])
-    overwrite_slice(typed, history_path, "ingest_batch", ingest_batch)
+    return write_slice(typed, history_path, "ingest_batch", ingest_batch)
+
+
+HISTORY_DDL = "user_id string, event_type string, product_id string, event_timestamp timestamp, revenue double"
+CELL_DDL = "row_key string, family string, qualifier string, value string, cell_ts timestamp"
+REJECT_DDL = "message_id string, publish_time timestamp, payload binary, stage string, reason string"
+
+
+def _committed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    df = commits.read_committed(spark, path, ddl)
+    return df if df is not None else spark.createDataFrame([], ddl)
 
 
-def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    schema = T.StructType([*S.HISTORY_SCHEMA.fields, T.StructField("ingest_batch", T.StringType())])
-    return spark.read.schema(schema).parquet(history_path).select(*S.HISTORY_COLUMNS)
+def read_history(spark: SparkSession, history_path: str, with_batch: bool = False) -> DataFrame:
+    df = _committed(spark, history_path, HISTORY_DDL + ", ingest_batch string")
+    return df if with_batch else df.select(*S.HISTORY_COLUMNS)
 
 
-def write_timeline_batch(versions: DataFrame, store_path: str, batch: int) -> None:
+def write_timeline_batch(versions: DataFrame, store_path: str, batch: int) -> str:
     """Write cell versions as ``batch``; each file is sorted by row key."""
     cells = versions.select(*S.CELL_COLUMNS)
-    overwrite_slice(cells.sortWithinPartitions("row_key"), store_path, "batch", int(batch))
+    return write_slice(cells.sortWithinPartitions("row_key"), store_path, "batch", int(batch))
 
 
 def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
     """All stored cell versions with their batch."""
-    schema = T.StructType([*S.CELL_SCHEMA.fields, T.StructField("batch", T.LongType())])
-    return spark.read.schema(schema).parquet(store_path)
+    return _committed(spark, store_path, CELL_DDL + ", batch bigint")
 
 
 def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:
@@ -57,12 +63,12 @@ def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:
     return timeline_ops.resolve_store(read_timeline_store(spark, store_path))
 
 
-def write_quarantine(rejects: DataFrame, quarantine_path: str, ingest_batch: str) -> None:
-    overwrite_slice(rejects.select(*S.REJECT_COLUMNS), quarantine_path, "ingest_batch", ingest_batch)
+def write_quarantine(rejects: DataFrame, quarantine_path: str, ingest_batch: str) -> str:
+    return write_slice(rejects.select(*S.REJECT_COLUMNS), quarantine_path, "ingest_batch", ingest_batch)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select(*S.REJECT_COLUMNS)
+    return _committed(spark, quarantine_path, REJECT_DDL + ", ingest_batch string").select(*S.REJECT_COLUMNS)
 
 
 def rows_as_versions(rows: DataFrame, cell_ts: str) -> DataFrame:
