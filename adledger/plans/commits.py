@@ -34,10 +34,22 @@ def new_run_id() -> str:
 
 
 def record(spark: SparkSession, table: str, entries: list[tuple[str, str]], run: str) -> None:
-    """Append commit records (slice, path) for one finished run."""
-    now = dt.datetime.now(dt.timezone.utc)
-    rows = [(s, p, now, run) for s, p in entries]
-    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/{LOG}")
+    """Append commit records (slice, path) for one finished run.
+
+    The records are built from literals on one row, which is cheaper than
+    shipping Python rows; the commit time is the query's current time.
+    """
+    rows = F.inline(
+        F.array(*[F.struct(F.lit(s).alias("slice"), F.lit(p).alias("path")) for s, p in entries])
+    )
+    (
+        spark.range(1)
+        .select(rows)
+        .select("slice", "path", F.current_timestamp().alias("committed_at"), F.lit(run).alias("run"))
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(f"{table}/{LOG}")
+    )
 
 
 def commit_slice(df: DataFrame, table: str, column: str, value) -> str:
