@@ -36,9 +36,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", app_name: str = "adledger", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the required settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "adledger", **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the required settings.
+
+    Without ``master`` the one given by spark-submit is used (local[*] when
+    there is none).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in {**REQUIRED_CONF, **SCALE_CONF, **conf}.items():
         builder = builder.config(key, value)
