@@ -56,15 +56,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Uses the cluster's ``spark.checkpoint.dir``.  Only when it is unset is one
     derived from the warehouse folder (which on a cluster is shared storage)
-    and registered with the session.
+    and, where the session allows, registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_adledger_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
     return root.rstrip("/")
 
 
