@@ -1,4 +1,4 @@
-"""Command line: run a report, a batch ingest or the streaming ingest.
+"""Command line: run a report, a batch ingest, the streaming ingest or a compaction.
 
   python -m adledger query NAME TABLES_DIR OUT_DIR
       Run a read-only query over the tables in TABLES_DIR and write it as Parquet.
@@ -6,6 +6,8 @@
       Ingest one batch of queue deliveries into STORE_ROOT/{history,timeline,quarantine}.
   python -m adledger stream QUEUE_DIR STORE_ROOT [--once]
       Run the dual-write ingest over a folder of delivery files, checkpointed under STORE_ROOT.
+  python -m adledger compact STORE_ROOT
+      Fold the timeline store's batches into a new key-sorted base generation.
 
 Submit with spark-submit (``--py-files`` with this package zipped) on a
 cluster; the session must name a shared ``spark.checkpoint.dir``.
@@ -16,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from adledger.plans import jobs, queries, writes
+from adledger.plans import jobs, queries, stores, writes
 from adledger.session import build_session, configure
 from adledger.streaming import ingest as stream_ingest
 
@@ -43,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("queue_dir")
     s.add_argument("store_root")
     s.add_argument("--once", action="store_true", help="process what is there, then stop")
+    c = sub.add_parser("compact")
+    c.add_argument("store_root")
     args = parser.parse_args(argv)
 
     spark = configure(build_session())
@@ -59,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
             batch=args.batch,
         )
         report.show()
+    elif args.command == "compact":
+        print(stores.compact_store(spark, args.store_root.rstrip("/") + "/timeline"))
     else:
         root = args.store_root.rstrip("/")
         source = stream_ingest.read_event_stream(spark, args.queue_dir)

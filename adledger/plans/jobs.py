@@ -123,32 +123,6 @@ def read_history_by_day(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*S.HISTORY_COLUMNS, "event_date")
 
 
-def compact_store(versions: DataFrame, out_path: str) -> DataFrame:
-    """Keep only each cell's newest version, written in ascending row_key order.
-
-    ``versions`` are store cells with their batch; the newest version is the
-    greatest (batch, cell_ts).  Range partitioning gives every file a disjoint
-    key range and sorted contents, so Parquet statistics serve key lookups.
-    The output is a new store (one batch); the caller points readers at it
-    only after this returns, i.e. once it is complete.
-    """
-    latest = versions.groupBy("row_key", "family", "qualifier").agg(
-        F.max_by(F.struct("value", "cell_ts"), F.struct("batch", "cell_ts")).alias("v")
-    ).select("row_key", "family", "qualifier", "v.value", "v.cell_ts")
-    ordered = latest.repartitionByRange("row_key").sortWithinPartitions("row_key")
-    commits.commit_slice(ordered, out_path, "batch", 0)
-    return stores.read_timeline_store(versions.sparkSession, out_path)
-
-
-def set_current(spark: SparkSession, pointer_path: str, generation_path: str) -> None:
-    """Point readers at a complete store generation (a record in the pointer's commit log)."""
-    commits.record(spark, pointer_path, [("current", generation_path)], commits.new_run_id())
-
-
-def current_generation(spark: SparkSession, pointer_path: str) -> str:
-    return commits.committed_paths(spark, pointer_path)["current"]
-
-
 REBUILD_ORDER = "struct(event_timestamp, event_type, product_id, revenue)"
 
 

@@ -54,8 +54,61 @@ def write_timeline_batch(versions: DataFrame, store_path: str, batch: int) -> st
 
 
 def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """All stored cell versions with their batch."""
-    return _committed(spark, store_path, CELL_DDL + ", batch bigint")
+    """All live cell versions with their batch.
+
+    A store may have a compacted base generation (committed as slice
+    ``base``, covering every batch up to ``upto``); then only the base and
+    the batches after it are read.
+    """
+    paths = commits.committed_paths(spark, store_path)
+    base = paths.pop(BASE_SLICE, None)
+    upto = base_upto(base) if base else None
+    live = [p for slice_, p in paths.items() if upto is None or int(slice_.split("=", 1)[1]) > upto]
+    parts = []
+    if live:
+        parts.append(
+            spark.read.option("basePath", store_path).schema(CELL_DDL + ", batch bigint, run string").parquet(*sorted(live)).drop("run")
+        )
+    if base:
+        parts.append(spark.read.schema(CELL_DDL + ", batch bigint").parquet(base))
+    if not parts:
+        return spark.createDataFrame([], CELL_DDL + ", batch bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+BASE_SLICE = "base"
+
+
+def base_upto(base_path: str) -> int:
+    """The last batch a base generation covers, from its folder name ``base/upto=N/run=...``."""
+    return int(base_path.split("/upto=", 1)[1].split("/", 1)[0])
+
+
+def compact_store(spark: SparkSession, store_path: str) -> str:
+    """Fold every live version into a new key-sorted base generation and commit it.
+
+    Each cell keeps its newest version (greatest batch, then cell_ts) and its
+    batch number.  Range partitioning gives every file a disjoint key range
+    and sorted contents, so Parquet statistics serve key lookups.  Readers
+    switch to the base only when its commit record exists, i.e. once it is
+    complete; batches committed meanwhile stay live on top of it, and nothing
+    is deleted.  Returns the base path.
+    """
+    live = read_timeline_store(spark, store_path)
+    upto = live.agg(F.max("batch")).first()[0]
+    if upto is None:
+        raise ValueError(f"nothing to compact in {store_path}")
+    latest = live.groupBy("row_key", "family", "qualifier").agg(
+        F.max_by(F.struct("value", "cell_ts", "batch"), F.struct("batch", "cell_ts")).alias("v")
+    ).select("row_key", "family", "qualifier", "v.value", "v.cell_ts", "v.batch")
+    run = commits.new_run_id()
+    path = f"{store_path}/{BASE_SLICE}/upto={int(upto)}/run={run}"
+    latest.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("errorifexists").parquet(path)
+    commits.record(spark, store_path, [(BASE_SLICE, path)], run)
+    return path
 
 
 def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:

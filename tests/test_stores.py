@@ -57,3 +57,21 @@ def test_later_commit_wins_per_slice(spark):
     got = sorted((r.batch, r.value) for r in stores.read_timeline_store(spark, root).collect())
     assert got == [(0, "view"), (1, "click")]
     assert set(commits.committed_paths(spark, root)) == {"batch=0", "batch=1"}
+
+
+def test_compaction_keeps_reads_and_later_batches(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="adledger-store-")
+    snapshot = tables.timeline_snapshot(spark, sf_dir)
+    stores.write_timeline_batch(snapshot, root, 0)
+    before = bag(stores.current_timeline(spark, root))
+    base = stores.compact_store(spark, root)
+    assert bag(stores.current_timeline(spark, root)) == before
+    # The base holds exactly one version per cell and replaces batch 0 on read.
+    assert spark.read.parquet(base).count() == snapshot.select("row_key", "family", "qualifier").distinct().count()
+    assert stores.read_timeline_store(spark, root).count() == spark.read.parquet(base).count()
+    # A batch committed after the compaction stays live on top of the base.
+    key = snapshot.select("row_key").first().row_key
+    newer = spark.createDataFrame([(key, "event_data", "event_type", "rewrite", None)], S.CELL_SCHEMA)
+    stores.write_timeline_batch(newer, root, 1)
+    rows = {r.row_key: r for r in stores.current_timeline(spark, root).collect()}
+    assert rows[key].event_type == "rewrite" and rows[key].batch == 1
