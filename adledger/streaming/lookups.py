@@ -2,27 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.operators import profiles
+from adledger.plans import commits, stores
+from adledger.streaming.ingest import epoch_tag
 
 
 def write_profiles(profile_rows: DataFrame, path: str) -> DataFrame:
-    """Materialise the profiles once, so micro-batches join a table, not a plan.
+    """Materialise the profiles once, sorted by user id, so micro-batches read a table, not a plan.
 
-    Without this every micro-batch would re-run the timeline resolution.
+    Sorted, range-partitioned files let Parquet statistics skip most row
+    groups when a batch asks for few users.
     """
-    profile_rows.write.mode("errorifexists").parquet(path)
+    profile_rows.repartitionByRange("user_id").sortWithinPartitions("user_id").write.mode("errorifexists").parquet(path)
     return profile_rows.sparkSession.read.parquet(path)
 
 
-def start_answering(requests: DataFrame, profile_table: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Stream-static join of requests to profiles; the file sink answers each request once."""
-    answers = profiles.lookup_profiles(requests, profile_table)
-    return (
-        answers.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
+# Largest number of distinct requested ids broadcast to the profile scan;
+# beyond it the semi-join shuffles both sides.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def answer_batch(requests: DataFrame, profile_table: DataFrame) -> DataFrame:
+    """Answers for one micro-batch of requests.
+
+    Only the profiles of the batch's requested ids are taken: the batch's
+    distinct ids are counted, and when they are at most ``MAX_BROADCAST_IDS``
+    they are broadcast to the profile scan, so the profile table is read but
+    never shuffled; a larger batch falls back to a shuffled semi-join.
+    """
+    wanted = requests.select("user_id").where("user_id IS NOT NULL AND user_id <> ''").distinct()
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    found = profile_table.join(wanted, "user_id", "left_semi")
+    return profiles.lookup_profiles(requests, found)
+
+
+def start_answering(
+    requests: DataFrame, profile_table: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Answer each micro-batch and commit its answers as one epoch slice.
+
+    A replayed micro-batch supersedes its earlier answers, so every request
+    is answered exactly once across stops and restarts.
+    """
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            stores.write_slice(answer_batch(batch, profile_table), out_path, "epoch", epoch_tag(epoch_id))
+        finally:
+            batch.unpersist()
+
+    writer = requests.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_answers(spark: SparkSession, out_path: str) -> DataFrame:
+    return commits.read_committed(spark, out_path).drop("epoch")
