@@ -8,7 +8,6 @@ import math
 from pyspark.sql import functions as F
 
 from adledger import schemas as S
-from adledger.functions import time
 from adledger.operators import reports, sketches
 from adledger.sources import tables
 
