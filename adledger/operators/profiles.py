@@ -74,25 +74,29 @@ def rank_sorted_export(exported: DataFrame) -> DataFrame:
 
     ``exported`` carries ``_id`` from ``monotonically_increasing_id`` taken
     after the sort: the partition in its upper bits, the row's place in the
-    partition in its lower 33 bits.  Per-partition counts (one row per
-    partition) turn it into a global rank; a user's position is its rank
-    minus the rank of the user's first row.  No user is gathered in one task.
+    partition in its lower 33 bits.  Everything is keyed by (partition, user):
+    range partitioning already splits a hot user across partitions, so no
+    task ever holds more than one partition's share of any user.
+
+    Per (partition, user): the first row's place and the row count.  A
+    window over those small rows, ordered by partition, gives each user's
+    rows in earlier partitions; a row's position is that offset plus its
+    place after the user's first row in its own partition.
     """
     local = exported.withColumn("_part", F.shiftright("_id", 33)).withColumn(
         "_idx", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
     )
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        local.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    per_part = local.groupBy("_part", "user_id").agg(
+        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    # One row per partition: bounded by the partition count.
-    ranked = local.join(F.broadcast(offsets), "_part").withColumn("_rank", F.col("_idx") + F.col("_offset"))
-    firsts = ranked.groupBy("user_id").agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("events"))
-    return ranked.join(firsts, "user_id").select(
+    by_user = Window.partitionBy("user_id").orderBy("_part")
+    per_part = per_part.withColumn(
+        "_before", F.coalesce(F.sum("_n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).withColumn("events", F.sum("_n").over(Window.partitionBy("user_id")))
+    ranked = local.join(per_part, ["_part", "user_id"])
+    return ranked.select(
         "user_id",
-        (F.col("_rank") - F.col("_first") + 1).alias("pos"),
+        (F.col("_before") + F.col("_idx") - F.col("_first") + 1).alias("pos"),
         "row_key",
         *S.CELL_QUALIFIERS,
         "events",

@@ -23,3 +23,13 @@ def test_query_matches_reference_sql(spark, sf_dir, name):
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = data_root + "/odd"
     assert_same(plan(name)(spark, odd), odd, ORACLE_SQL[name])
+
+
+def test_export_positions_with_users_across_many_partitions(spark, sf_dir):
+    # With many range partitions the hot user's timeline spans several of them.
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "97")
+    try:
+        assert_same(plan("user_timeline_export")(spark, sf_dir), sf_dir, ORACLE_SQL["user_timeline_export"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
