@@ -112,7 +112,17 @@ def history_by_day_write(history: DataFrame, out_path: str) -> DataFrame:
     run = commits.new_run_id()
     run_dir = f"{out_path}/run={run}"
     dated = history.select(*S.HISTORY_COLUMNS, time.utc_date("event_timestamp").alias("event_date"))
-    dated.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(run_dir)
+    # Range partitioning on (date, time, row hash) spreads a busy date (and
+    # the null-date rows) over several tasks while each task still writes
+    # only one or two date folders; the hash is deterministic, so a retried
+    # task reproduces its rows exactly.
+    spread_key = F.xxhash64(*S.HISTORY_COLUMNS)
+    (
+        dated.repartitionByRange("event_date", "event_timestamp", spread_key)
+        .write.mode("errorifexists")
+        .partitionBy("event_date")
+        .parquet(run_dir)
+    )
     folders = sorted({f.split(run_dir + "/", 1)[1].split("/", 1)[0] for f in spark.read.parquet(run_dir).inputFiles()})
     commits.record(spark, out_path, [(folder, f"{run_dir}/{folder}") for folder in folders], run)
     return read_history_by_day(spark, out_path)
