@@ -224,7 +224,9 @@ def render_profiles_json(spark, tables_dir):
 
 def lookup_profiles(spark, tables_dir):
     requests = tables.lookup_requests(configure(spark), tables_dir)
-    return profiles.lookup_profiles(requests, profiles.user_profiles(_rows(spark, tables_dir), LOOKUP_SIZE))
+    cells = profiles.requested_cells(requests, _snapshot(spark, tables_dir))
+    rows = timeline.flatten_cells(cells)
+    return profiles.lookup_profiles(requests, profiles.user_profiles(rows, LOOKUP_SIZE))
 
 
 def literal_profile_scan(spark, tables_dir):

@@ -123,3 +123,18 @@ def test_literal_scan_across_small_batches(spark, cells):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+
+
+def test_requested_cell_pruning_changes_no_answer(spark, cells):
+    requests = spark.createDataFrame(
+        [(str(i), None, u) for i, u in enumerate(["user_100", "user_103", "user_10", "", None, "USER_100"])],
+        S.REQUEST_SCHEMA,
+    )
+
+    def answers(max_ids):
+        rows = timeline.flatten_cells(profiles.requested_cells(requests, cells, max_ids))
+        out = profiles.lookup_profiles(requests, profiles.user_profiles(rows))
+        return sorted((r.request_id, r.status, r.event_count, tuple(map(tuple, r.recent_events))) for r in out.collect())
+
+    # Pruned (ids broadcast) and unpruned (more ids than allowed) agree.
+    assert answers(1_000_000) == answers(0)
