@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger import schemas as S
-from adledger.functions import keys
+from adledger.functions import keys, time
 
 
 def latest_versions(cells: DataFrame) -> DataFrame:
@@ -128,3 +128,22 @@ def resolve_store(cells: DataFrame) -> DataFrame:
         .agg(*[newest(q) for q in S.CELL_QUALIFIERS], F.max("batch").alias("batch"))
         .select("row_key", keys.key_user("row_key").alias("user_id"), *S.CELL_QUALIFIERS, "batch")
     )
+
+
+def version_debt(cells: DataFrame) -> DataFrame:
+    """Superseded cell versions per UTC write day: what a compaction would drop.
+
+    Per day of cell_ts: versions written, how many of them are already
+    hidden by a newer version of the same cell, and the distinct keys
+    written.  One shuffle on the cell, then a small per-day aggregation.
+    """
+    newest = F.max("cell_ts").over(Window.partitionBy("row_key", "family", "qualifier"))
+    marked = cells.withColumn("hidden", F.col("cell_ts") < newest).withColumn("day", time.utc_date("cell_ts"))
+    per_key_day = marked.groupBy("day", "row_key").agg(
+        F.count(F.lit(1)).alias("versions"), F.count(F.when(F.col("hidden"), 1)).alias("hidden")
+    )
+    return per_key_day.groupBy("day").agg(
+        F.sum("versions").alias("versions"),
+        F.sum("hidden").alias("hidden_versions"),
+        F.count(F.lit(1)).alias("keys_written"),
+    )

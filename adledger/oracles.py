@@ -242,5 +242,15 @@ FROM lookup_requests q LEFT JOIN p ON q.user_id = p.user_id AND q.user_id <> ''
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY row_key) AS pos,
        row_key, event_type, product_id, revenue, count(*) OVER (PARTITION BY user_id) AS events
 FROM ({FLATTEN_CELLS})
+""",
+    "timeline_version_debt": """
+WITH m AS (
+  SELECT row_key, cell_ts,
+         cell_ts < max(cell_ts) OVER (PARTITION BY row_key, family, qualifier) AS hidden,
+         CAST(cell_ts AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM timeline_snapshot)
+SELECT day, count(*) AS versions, count(*) FILTER (WHERE hidden) AS hidden_versions,
+       count(DISTINCT row_key) AS keys_written
+FROM m GROUP BY day
 """,
 }

@@ -202,6 +202,10 @@ def anomalous_timeline_keys(spark, tables_dir):
     return timeline.anomalous_timeline_keys(_snapshot(spark, tables_dir))
 
 
+def timeline_version_debt(spark, tables_dir):
+    return timeline.version_debt(_snapshot(spark, tables_dir))
+
+
 def scan_from_key(spark, tables_dir):
     return timeline.scan_from_key(_rows(spark, tables_dir), SCAN_START_KEY, LOOKUP_SIZE)
 
