@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from adledger.oracles import ORACLE_SQL
+from adledger.plans.sql import reference_sql
 from adledger.plans import queries, writes
 
 from tests.compare import assert_same
 
 
+ORACLE_SQL = reference_sql()
+
+
 def plan(name):
     return getattr(queries, name, None) or getattr(writes, name)
 
