@@ -73,15 +73,56 @@ def committed_paths(spark: SparkSession, table: str) -> dict[str, str]:
         raise
 
 
+BASE = "base"
+
+
+def base_upto(base_path: str) -> str:
+    """The last slice value a base generation covers, from ``.../base/upto=<value>/run=...``."""
+    return base_path.split("/upto=", 1)[1].split("/", 1)[0]
+
+
+def commit_base(df: DataFrame, table: str, upto: str) -> str:
+    """Write ``df`` as a base generation covering every slice value <= ``upto``, and commit it.
+
+    Reads then take the base plus the slices after ``upto``; the folded
+    slices stay on disk but are no longer read.
+    """
+    run = new_run_id()
+    path = f"{table}/{BASE}/upto={upto}/run={run}"
+    df.write.mode("errorifexists").parquet(path)
+    record(df.sparkSession, table, [(BASE, path)], run)
+    return path
+
+
+def live_paths(spark: SparkSession, table: str) -> tuple[str | None, dict[str, str]]:
+    """The committed base (or None) and the latest path of every slice after it."""
+    paths = committed_paths(spark, table)
+    base = paths.pop(BASE, None)
+    if base is None:
+        return None, paths
+    upto = base_upto(base)
+    return base, {s: p for s, p in paths.items() if s.split("=", 1)[1] > upto}
+
+
 def read_committed(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
     """The committed content of ``table`` with its slice columns; None if nothing is committed.
 
-    ``schema`` (DDL, data columns plus slice columns) avoids inference.
+    ``schema`` (DDL, data columns plus slice columns) avoids inference.  A
+    base generation, if any, is read with the slices after it; its rows have
+    no slice value.
     """
-    paths = sorted(committed_paths(spark, table).values())
-    if not paths:
+    base, slices = live_paths(spark, table)
+    parts = []
+    if slices:
+        reader = spark.read.option("basePath", table)
+        if schema:
+            reader = reader.schema(schema + ", run string")
+        parts.append(reader.parquet(*sorted(slices.values())).drop("run"))
+    if base:
+        parts.append(spark.read.parquet(base))
+    if not parts:
         return None
-    reader = spark.read.option("basePath", table)
-    if schema:
-        reader = reader.schema(schema + ", run string")
-    return reader.parquet(*paths).drop("run")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -75,3 +76,40 @@ def test_compaction_keeps_reads_and_later_batches(spark, sf_dir):
     stores.write_timeline_batch(newer, root, 1)
     rows = {r.row_key: r for r in stores.current_timeline(spark, root).collect()}
     assert rows[key].event_type == "rewrite" and rows[key].batch == 1
+
+
+def test_folding_monitor_partials_keeps_results(spark):
+    from adledger.streaming import monitors
+    from adledger.streaming.ingest import epoch_tag
+
+    root = tempfile.mkdtemp(prefix="adledger-store-") + "/partials"
+    schema = "minute timestamp, event_type string, deliveries bigint, revenue double"
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    for epoch, (kind, n, rev) in enumerate([("click", 2, 1.5), ("click", 3, None), ("impression", 5, 0.0)]):
+        part = spark.createDataFrame([(t0, kind, n, rev)], schema)
+        stores.write_slice(part, root, "epoch", epoch_tag(epoch))
+    before = bag(monitors.event_counts_per_minute(spark, root))
+    naive = t0.replace(tzinfo=None)  # collected timestamps are naive UTC
+    assert before == Counter({(naive, "click", 5, 1.5): 1, (naive, "impression", 5, 0.0): 1})
+    monitors.fold_event_counts(spark, root)
+    assert bag(monitors.event_counts_per_minute(spark, root)) == before
+    # An epoch committed after the fold still counts, and a second fold keeps it.
+    stores.write_slice(spark.createDataFrame([(t0, "click", 1, 0.25)], schema), root, "epoch", epoch_tag(3))
+    after = Counter({(naive, "click", 6, 1.75): 1, (naive, "impression", 5, 0.0): 1})
+    assert bag(monitors.event_counts_per_minute(spark, root)) == after
+    monitors.fold_event_counts(spark, root)
+    assert bag(monitors.event_counts_per_minute(spark, root)) == after
+
+
+def test_folding_sketch_partials_keeps_estimates(spark, sf_dir):
+    from adledger.streaming import monitors
+    from adledger.streaming.ingest import epoch_tag
+
+    root = tempfile.mkdtemp(prefix="adledger-store-") + "/partials"
+    messages = tables.messages(spark, sf_dir)
+    halves = messages.randomSplit([0.5, 0.5], seed=5)
+    for epoch, half in enumerate(halves):
+        stores.write_slice(monitors.hour_partials(half), root, "epoch", epoch_tag(epoch))
+    before = bag(monitors.active_users_per_hour(spark, root))
+    monitors.fold_active_users(spark, root)
+    assert bag(monitors.active_users_per_hour(spark, root)) == before
