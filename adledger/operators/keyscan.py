@@ -116,9 +116,10 @@ def scan_from_keys(start_keys: DataFrame, rows: DataFrame, limit: int = 5) -> Da
     both = starts.select("k", F.lit(0).alias("is_row"), null.alias("row_key"), *[null.alias(c) for c in _CELLS]).unionByName(
         rows.select(F.col("row_key").alias("k"), F.lit(1).alias("is_row"), "row_key", *_CELLS)
     )
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     # A start key sorts before an equal row key, so that row counts as ">= start".
-    ranged = both.repartitionByRange(n_parts, "k", "is_row").sortWithinPartitions("k", "is_row")
+    # No partition count: adaptive execution may merge adjacent ranges of a
+    # small input, which keeps the global order the scan relies on.
+    ranged = both.repartitionByRange("k", "is_row").sortWithinPartitions("k", "is_row")
     # The scan's output is small (about ``limit`` rows per start key plus the
     # heads).  It is written once to the shared folder so that its three uses
     # below see one and the same range partitioning: boundaries sampled from a

@@ -60,9 +60,8 @@ def user_timeline_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     rows = timeline.flatten_cells(tables.timeline_snapshot(spark, tables_dir))
     out = new_run_dir(spark, "timeline_export") + "/timeline"
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     (
-        rows.repartitionByRange(n_parts, "user_id", "row_key")
+        rows.repartitionByRange("user_id", "row_key")
         .sortWithinPartitions("user_id", "row_key")
         .withColumn("_id", F.monotonically_increasing_id())
         .write.parquet(out)

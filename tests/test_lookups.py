@@ -112,17 +112,19 @@ def test_scan_from_key_has_no_upper_bound(cells):
 
 
 def test_literal_scan_across_small_batches(spark, cells):
-    # Two rows per Arrow batch and two partitions: start keys must carry
-    # over batch and partition boundaries.
+    # Two rows per Arrow batch and five uncoalesced partitions: start keys
+    # must carry over batch and partition boundaries.
     old_batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     old_parts = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         test_literal_scan_matches_brute_force(spark, cells)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_requested_cell_pruning_changes_no_answer(spark, cells):

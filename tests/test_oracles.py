@@ -32,7 +32,9 @@ def test_export_positions_with_users_across_many_partitions(spark, sf_dir):
     # With many range partitions the hot user's timeline spans several of them.
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "97")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         assert_same(plan("user_timeline_export")(spark, sf_dir), sf_dir, ORACLE_SQL["user_timeline_export"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
