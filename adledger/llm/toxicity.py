@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,7 +65,7 @@ class ToxicityModel:
         return score(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Fit a model on labelled documents: at most ``per_class`` toxic and as many clean ones.
 
     The bound keeps the training set on one machine however large the corpus
@@ -113,10 +114,14 @@ def fit(texts: list[str], toxic: np.ndarray, dim: int = 4, rounds: int = 10, ste
     if not windows:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
     windows, owner = np.concatenate(windows), np.concatenate(owner)
-    bags = [_grams(w) for w in vocabulary]
-    lengths = np.array([len(b) for b in bags])
-    grams = np.array([g for bag in bags for g in bag], np.int32)
-    word_of, lengths = np.repeat(np.arange(len(bags)), lengths), np.maximum(1, lengths)
+    # Flat arrays: lists of Python integers would take ten times the memory.
+    flat, lengths = array("i"), np.zeros(len(vocabulary), np.int32)
+    for word, place in vocabulary.items():
+        bag = _grams(word)
+        flat.extend(bag)
+        lengths[place] = len(bag)
+    grams = np.frombuffer(flat, np.int32) if flat else np.zeros(0, np.int32)
+    word_of, lengths = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.maximum(1, lengths)
 
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (dim, BUCKETS))
@@ -125,7 +130,7 @@ def fit(texts: list[str], toxic: np.ndarray, dim: int = 4, rounds: int = 10, ste
     seen, seen_weight, seen_bias, largest = np.zeros_like(embedding), np.zeros(dim), 0.0, 0.0
     hard = np.zeros(len(windows), bool)
     for _ in range(rounds):
-        margin = np.bincount(word_of, (weight @ embedding)[grams], len(bags)) / lengths
+        margin = np.bincount(word_of, (weight @ embedding)[grams], len(lengths)) / lengths
         score = margin[windows].sum(1)
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, owner, score)
@@ -136,7 +141,7 @@ def fit(texts: list[str], toxic: np.ndarray, dim: int = 4, rounds: int = 10, ste
         share = np.where(label, 0.5 / max(1, label.sum()), 0.5 / max(1, (~label).sum()))
         words, place = np.unique(windows[chosen], return_inverse=True)
         place = place.reshape(-1, WINDOW)
-        position = np.full(len(bags), -1)
+        position = np.full(len(lengths), -1)
         position[words] = np.arange(len(words))
         inside = position[word_of] >= 0
         part, part_word, part_length = grams[inside], position[word_of[inside]], lengths[words]
