@@ -9,9 +9,6 @@ average over the whole text would let a long document hide an insult.
 
 from __future__ import annotations
 
-import re
-import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,20 +17,39 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
 WINDOW = 4
 BUCKETS = 1 << 18
-# Words whose margin each Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
-
-
-def _grams(token: str) -> list[int]:
-    """Buckets of the 3- to 6-grams of a token's letters, word boundaries included."""
-    word = "".join(LETTERS.findall(token.lower()))[:64]
-    if not word:
-        return []
-    word = f"<{word}>"
-    return [zlib.crc32(word[i : i + n].encode()) % BUCKETS for n in (3, 4, 5, 6) for i in range(len(word) - n + 1)]
+# Characters that are turned into n-grams at a time.
+SLICE = 1 << 20
+_IS_LETTER = np.array([chr(c).isalpha() for c in range(1 << 16)])
+_IS_SPACE = np.array([chr(c).isspace() for c in range(1 << 16)])
+
+
+def _letters(text: str) -> np.ndarray:
+    """Code points of a text's lower-cased letters, with one blank before, between and after its words."""
+    code = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    code = np.minimum(code, (1 << 16) - 1)
+    blank = _IS_SPACE[code]
+    code = np.where(blank, 32, code)[blank | _IS_LETTER[code]]
+    return code[(code != 32) | (np.append(code[1:], 0) != 32)]
+
+
+def _grams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and word number of every 3- to 6-gram within a word and the blanks around it."""
+    blank = letters == 32
+    word = np.cumsum(blank) - 1
+    code = letters.astype(np.uint64)
+    value, whole, buckets, words = code, np.ones(len(code), bool), [], []
+    for n in range(2, 7):
+        if len(code) < n:
+            break
+        value = value[:-1] * np.uint64(0x1FFFFF) + code[n - 1 :]
+        if n > 2:
+            # No blank may stand inside the n-gram.
+            whole = whole[: len(value)] & ~blank[n - 2 : len(code) - 1]
+            buckets.append(((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46))[whole].astype(np.int32))
+            words.append(word[: len(value)][whole])
+    return (np.concatenate(buckets), np.concatenate(words)) if buckets else (np.zeros(0, np.int32), np.zeros(0, np.int64))
 
 
 @dataclass(frozen=True)
@@ -49,17 +65,8 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known: dict[str, float] = {}
             for texts in batches:
-                out = np.empty(len(texts))
-                for i, value in enumerate(texts):
-                    tokens = value.split() if value else []
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                    for token in set(tokens) - known.keys():
-                        grams = _grams(token)
-                        known[token] = float(weights[grams].mean()) if grams else 0.0
-                    out[i] = _highest_window(np.fromiter(map(known.__getitem__, tokens), float, len(tokens)))
+                out = np.array([_highest_window(word_margins(t or "", weights)) for t in texts])
                 yield pd.Series(1 / (1 + np.exp(-np.clip(out + bias, -50, 50))))
 
         return score(text)
@@ -83,6 +90,20 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Toxicity
     return fit(rows.text.tolist(), rows.toxic.to_numpy())
 
 
+def word_margins(text: str, weights: np.ndarray) -> np.ndarray:
+    """Mean n-gram margin of each of a text's words."""
+    out, start = [], 0
+    while start < len(text):
+        stop = start + SLICE
+        if stop < len(text):
+            stop = text.rfind(" ", start, stop) + 1 or stop
+        bucket, word = _grams(_letters(text[start:stop]))
+        count = np.bincount(word)
+        out.append(np.bincount(word, weights[bucket]) / np.maximum(1, count))
+        start = stop
+    return np.concatenate(out) if out else np.zeros(0)
+
+
 def _highest_window(margins: np.ndarray) -> float:
     """Largest mean over windows of WINDOW words, each overlapping half of the next."""
     n = len(margins)
@@ -107,21 +128,17 @@ def fit(texts: list[str], toxic: np.ndarray, dim: int = 4, rounds: int = 10, ste
     vocabulary = {"": 0}
     windows, owner = [], []
     for doc, text in enumerate(texts):
-        ids = [vocabulary.setdefault(t, len(vocabulary)) for t in (text or "").split()]
+        ids = [vocabulary.setdefault(t, len(vocabulary)) for t in _letters(text or "").astype(np.uint32).tobytes().decode("utf-32-le").split()]
         ids += [0] * (-len(ids) % WINDOW or (0 if ids else WINDOW))
         windows.append(np.array(ids, np.int32).reshape(-1, WINDOW))
         owner.append(np.full(len(windows[-1]), doc))
     if not windows:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
     windows, owner = np.concatenate(windows), np.concatenate(owner)
-    # Flat arrays: lists of Python integers would take ten times the memory.
-    flat, lengths = array("i"), np.zeros(len(vocabulary), np.int32)
-    for word, place in vocabulary.items():
-        bag = _grams(word)
-        flat.extend(bag)
-        lengths[place] = len(bag)
-    grams = np.frombuffer(flat, np.int32) if flat else np.zeros(0, np.int32)
-    word_of, lengths = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.maximum(1, lengths)
+    # One-letter words have a 3-gram too, so every word but the empty one has some.
+    grams, word_of = _grams(_letters(" ".join(vocabulary)))
+    word_of = (word_of + 1).astype(np.int32)
+    lengths = np.maximum(1, np.bincount(word_of, minlength=len(vocabulary)))
 
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (dim, BUCKETS))
