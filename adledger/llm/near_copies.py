@@ -207,8 +207,14 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, sets: DataFrame, percen
     which meet in a task of their own.
     """
     rooted = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    who = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
     open_places = (
-        rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("n > 2 AND low < high")
+        rooted.groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), who.alias("who"))
+        .where("n > 2 AND low < high")
+        # The same documents mostly meet in many places; one will do.
+        .groupBy("who", "n")
+        .agg(F.min("key").alias("key"))
     )
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
