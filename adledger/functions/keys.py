@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from adledger.schemas import MAX_TIMESTAMP_MS
 
+# 2^63 itself is a double but no 64-bit integer; a cast alone would clamp it.
+_MS = "CASE WHEN {0} * 1000D < 9223372036854775808D THEN try_cast({0} * 1000D AS BIGINT) END"
+
 
 def event_ms(ts_seconds: str = "event_timestamp") -> Column:
     """Epoch ms, truncated toward zero; null for null, NaN, infinite or out of range."""
-    return F.expr(f"try_cast({ts_seconds} * 1000D AS BIGINT)")
+    return F.expr(_MS.format(ts_seconds))
 
 
 def inverted_ms(ts_seconds: str = "event_timestamp") -> Column:
     """MAX_TIMESTAMP_MS minus the event ms; null when either does not fit in 64 bits."""
-    return F.expr(f"try_subtract({MAX_TIMESTAMP_MS}L, try_cast({ts_seconds} * 1000D AS BIGINT))")
+    return F.expr(f"try_subtract({MAX_TIMESTAMP_MS}L, {_MS.format(ts_seconds)})")
 
 
 def user_text(user_col: str = "user_id") -> Column:

@@ -92,13 +92,13 @@ def anomalous_timeline_keys(cells: DataFrame) -> DataFrame:
     user = keys.key_user("row_key")
     num = keys.key_number("row_key")
     # The number text as an integer of any size (38 digits); null if it is not one.
-    n = F.when(num.rlike("^-?[0-9]+$"), num.try_cast("decimal(38,0)"))
+    n = F.when(num.rlike(r"^-?[0-9]+\z"), num.try_cast("decimal(38,0)"))
     event_ms = F.lit(S.MAX_TIMESTAMP_MS).cast("decimal(38,0)") - n
     y2000_ms, y2100_ms = 946684800000, 4102444800000
     reasons = F.array_compact(
         F.array(
             F.when(user == "None", F.lit("no_user")),
-            F.when((user != "None") & ~user.rlike("^user_[0-9]+$"), F.lit("non_canonical_user")),
+            F.when((user != "None") & ~user.rlike(r"^user_[0-9]+\z"), F.lit("non_canonical_user")),
             F.when(num.startswith("-"), F.lit("negative_time")),
             F.when(
                 n.isNotNull() & ((event_ms < y2000_ms) | (event_ms >= y2100_ms)),

@@ -68,7 +68,7 @@ def committed_paths(spark: SparkSession, table: str) -> dict[str, str]:
         latest = log.groupBy("slice").agg(F.max_by("path", F.struct("committed_at", "run")).alias("path"))
         return {r.slice: r.path for r in latest.collect()}
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return {}
         raise
 

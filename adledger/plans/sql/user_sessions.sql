@@ -5,8 +5,8 @@ l AS (SELECT *, lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_t
 f AS (SELECT *, CASE WHEN prev IS NULL OR event_timestamp - prev > INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS starts FROM l),
 s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_timestamp
                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
-SELECT user_id, CAST(session AS INTEGER) AS session, min(event_timestamp) AS session_start,
+SELECT user_id, min(event_timestamp) AS session_start,
        max(event_timestamp) AS session_end, count(*) AS events,
        count(*) FILTER (WHERE event_type = 'click') AS clicks,
-       count(*) FILTER (WHERE event_type = 'conversion') AS conversions, sum(revenue) AS revenue
-FROM s GROUP BY ALL
+       sum(revenue) AS revenue
+FROM s GROUP BY user_id, session

@@ -57,20 +57,22 @@ def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
     """All live cell versions with their batch.
 
     A store may have a compacted base generation (committed as slice
-    ``base``, covering every batch up to ``upto``); then only the base and
-    the batches after it are read.
+    ``base``).  Then the base is read with every batch run that it did not
+    fold in, whatever the batch's number.  A folded batch that was written
+    again replaces its rows in the base.
     """
     paths = commits.committed_paths(spark, store_path)
     base = paths.pop(BASE_SLICE, None)
-    upto = base_upto(base) if base else None
-    live = [p for slice_, p in paths.items() if upto is None or int(slice_.split("=", 1)[1]) > upto]
+    folded = {s.removeprefix(FOLDED): paths.pop(s) for s in list(paths) if s.startswith(FOLDED)}
+    live = [p for slice_, p in paths.items() if folded.get(slice_) != p]
+    rewritten = [int(s.split("=", 1)[1]) for s, p in paths.items() if folded.get(s, p) != p]
     parts = []
     if live:
         parts.append(
             spark.read.option("basePath", store_path).schema(CELL_DDL + ", batch bigint, run string").parquet(*sorted(live)).drop("run")
         )
     if base:
-        parts.append(spark.read.schema(CELL_DDL + ", batch bigint").parquet(base))
+        parts.append(spark.read.schema(CELL_DDL + ", batch bigint").parquet(base).where(~F.col("batch").isin(rewritten)))
     if not parts:
         return spark.createDataFrame([], CELL_DDL + ", batch bigint")
     out = parts[0]
@@ -80,11 +82,8 @@ def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 BASE_SLICE = "base"
-
-
-def base_upto(base_path: str) -> int:
-    """The last batch a base generation covers, from its folder name ``base/upto=N/run=...``."""
-    return int(base_path.split("/upto=", 1)[1].split("/", 1)[0])
+# Log records that name the batch runs a base generation has taken in.
+FOLDED = "folded/"
 
 
 def compact_store(spark: SparkSession, store_path: str) -> str:
@@ -97,17 +96,18 @@ def compact_store(spark: SparkSession, store_path: str) -> str:
     complete; batches committed meanwhile stay live on top of it, and nothing
     is deleted.  Returns the base path.
     """
+    paths = commits.committed_paths(spark, store_path)
+    batches = [(FOLDED + s, p) for s, p in paths.items() if s != BASE_SLICE and not s.startswith(FOLDED)]
     live = read_timeline_store(spark, store_path)
-    upto = live.agg(F.max("batch")).first()[0]
-    if upto is None:
+    if live.isEmpty():
         raise ValueError(f"nothing to compact in {store_path}")
     latest = live.groupBy("row_key", "family", "qualifier").agg(
         F.max_by(F.struct("value", "cell_ts", "batch"), F.struct("batch", "cell_ts")).alias("v")
     ).select("row_key", "family", "qualifier", "v.value", "v.cell_ts", "v.batch")
     run = commits.new_run_id()
-    path = f"{store_path}/{BASE_SLICE}/upto={int(upto)}/run={run}"
+    path = f"{store_path}/{BASE_SLICE}/run={run}"
     latest.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("errorifexists").parquet(path)
-    commits.record(spark, store_path, [(BASE_SLICE, path)], run)
+    commits.record(spark, store_path, [(BASE_SLICE, path), *batches], run)
     return path
 
 

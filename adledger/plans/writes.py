@@ -44,7 +44,7 @@ def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return propensity.score(model, impressions)
 
 
-def user_timeline_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_timeline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's full current timeline, newest first, written as one ordered export.
 
     The files are range-partitioned and sorted by (user_id, row_key), so each

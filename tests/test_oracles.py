@@ -34,7 +34,7 @@ def test_export_positions_with_users_across_many_partitions(spark, sf_dir):
     spark.conf.set("spark.sql.shuffle.partitions", "97")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        assert_same(plan("user_timeline_export")(spark, sf_dir), sf_dir, ORACLE_SQL["user_timeline_export"])
+        assert_same(plan("user_timeline_rows")(spark, sf_dir), sf_dir, ORACLE_SQL["user_timeline_rows"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

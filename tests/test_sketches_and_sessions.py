@@ -73,15 +73,18 @@ def test_sessions_match_plain_split(spark, sf_dir):
         for r in hist.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()).collect()
     ]
     want = brute_sessions(rows, dt.timedelta(minutes=30))
-    got = {(r.user_id, r.session): r.events for r in reports.user_sessions(hist).collect()}
-    assert got == want
+    sessions = sorted(reports.user_sessions(hist).collect(), key=lambda r: (r.user_id, r.session_start))
+    got: dict = {}
+    for r in sessions:
+        got.setdefault(r.user_id, []).append(r.events)
+    assert {(u, i + 1): n for u, counts in got.items() for i, n in enumerate(counts)} == want
 
 
 def test_sessions_cross_bucket_edges(spark):
-    # Made-up rows: a session spanning an hour boundary, a 30-minute gap exactly, and a 31-minute gap.
+    # Made-up rows: a session spanning an hour boundary, a 30-minute gap exactly, and one a microsecond longer.
     base = dt.datetime(2026, 2, 1, 0, 50, tzinfo=dt.timezone.utc)
-    times = [0, 20, 50, 81, 111]
+    times = [0, 20, 50, 80 + 1 / 60_000_000, 110]
     rows = [("u", "click", "PROD-A", base + dt.timedelta(minutes=m), 0.5) for m in times]
     df = spark.createDataFrame(rows, S.HISTORY_SCHEMA)
-    got = sorted((r.session, r.events) for r in reports.user_sessions(df).collect())
-    assert got == [(1, 3), (2, 2)]
+    got = sorted((r.session_start, r.events) for r in reports.user_sessions(df).collect())
+    assert [events for _, events in got] == [3, 2]

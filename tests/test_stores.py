@@ -113,3 +113,23 @@ def test_folding_sketch_partials_keeps_estimates(spark, sf_dir):
     before = bag(monitors.active_users_per_hour(spark, root))
     monitors.fold_active_users(spark, root)
     assert bag(monitors.active_users_per_hour(spark, root)) == before
+
+
+def test_compaction_loses_no_batch_whatever_its_number(spark):
+    root = tempfile.mkdtemp(prefix="adledger-store-")
+
+    def cells(key, value):
+        return spark.createDataFrame([(key, "event_data", "event_type", value, None)], S.CELL_SCHEMA)
+
+    def live():
+        return sorted((r.row_key, r.batch, r.value) for r in stores.read_timeline_store(spark, root).collect())
+
+    stores.write_timeline_batch(cells("a#1", "click"), root, 20260301)
+    stores.compact_store(spark, root)
+    stores.write_timeline_batch(cells("b#1", "view"), root, 1)
+    assert live() == [("a#1", 20260301, "click"), ("b#1", 1, "view")]
+    # A folded batch written again replaces its rows in the base.
+    stores.write_timeline_batch(cells("a#1", "impression"), root, 20260301)
+    assert live() == [("a#1", 20260301, "impression"), ("b#1", 1, "view")]
+    stores.compact_store(spark, root)
+    assert live() == [("a#1", 20260301, "impression"), ("b#1", 1, "view")]
