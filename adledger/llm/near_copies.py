@@ -148,13 +148,14 @@ def _texts(batches: Iterator[pd.DataFrame], width: int):
 
 
 def _in_blocks(rows: Iterator[tuple], columns: list[str], size: int = 2000) -> Iterator[pd.DataFrame]:
+    # As objects: next to a null, pandas would turn 64-bit numbers into inexact floats.
     block = []
     for row in rows:
         block.append(row)
         if len(block) == size:
-            yield pd.DataFrame(block, columns=columns)
+            yield pd.DataFrame(block, columns=columns, dtype=object)
             block = []
-    yield pd.DataFrame(block, columns=columns)
+    yield pd.DataFrame(block, columns=columns, dtype=object)
 
 
 def _filter_bits(nodes: DataFrame) -> np.ndarray:
