@@ -200,6 +200,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose documents have different roots."""
+    x, y = (roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in ("a", "b"))
+    both = pairs.join(x, "a", "left").join(y, "b", "left")
+    return both.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+
+
 def _unconnected_pairs(met: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that met, are not connected yet and pass the bound.
 
@@ -279,7 +286,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     places = texts.mapInPandas(keys, "node long, keys array<long>").select("node", F.explode("keys").alias("key"))
     met = saved(places.withColumn("pivot", F.first("node").over(by_turn)).where("node != pivot").distinct(), "shared_groups")
     met_all = met.select("key", "node").unionByName(met.select("key", F.col("pivot").alias("node"))).distinct()
-    first_pairs = met.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
+    pairs = met.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"), (turn == 0).alias("first"))
+    pairs = saved(pairs.groupBy("a", "b").agg(F.max("first").alias("first")), "pivot_pairs")
 
     bits = texts.sparkSession.sparkContext.broadcast(_filter_bits(met_all.select("node").distinct()))
 
@@ -292,8 +300,11 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     sets = texts.mapInPandas(candidate_sets, "node long, size long, counts array<int>, shingles array<long>")
     sets = saved(sets.dropDuplicates(["node"]), "candidate_sets")
 
-    links = saved(_verified(first_pairs, sets, percent), "verified_links")
-    late = _unconnected_pairs(met_all, components(links), sets, percent).join(first_pairs, ["a", "b"], "left_anti")
+    # The first pivots connect most copies; the others are compared only where that left two documents apart.
+    links = saved(_verified(pairs.where("first"), sets, percent), "verified_links")
+    apart = _apart(pairs.where("NOT first"), components(links))
+    links = saved(links.unionByName(_verified(apart, sets, percent)), "verified_links")
+    late = _unconnected_pairs(met_all, components(links), sets, percent).join(pairs, ["a", "b"], "left_anti")
     roots = components(links.unionByName(_verified(late, sets, percent)))
 
     placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
