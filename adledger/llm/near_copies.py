@@ -50,39 +50,58 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def size_class(size: int) -> int:
+    return int(np.log(size) / np.log(CLASS_GROWTH) + 1e-9)
+
+
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's groups, such that sets above the threshold share a key.
+    """Keys of a set's fullest groups, such that sets above the threshold share a key.
 
-    In a size class up to m shingles, two linked sets differ in at most
-    2m(1 - t)/(1 + t) of them, each of which changes one group.  With more
-    non-empty groups than that, one is unchanged.  A set too small for so many
-    names its empty groups too.
+    Two linked sets of sizes a and b differ in at most (a + b)(1 - t)/(1 + t)
+    shingles, each of which changes one group.  Groups are ranked by content,
+    fullest first, so unchanged groups have the same order in both sets.  If a
+    set names one group more than can differ, it names the first unchanged
+    one.  Full groups are rarely equal by chance or through a shared passage.
     """
     n = len(shingles)
-    size_class = int(np.log(n) / np.log(CLASS_GROWTH) + 1e-9)
-    classes = [size_class]
-    if 100 * n >= percent * np.ceil(CLASS_GROWTH ** (size_class + 1) - 1e-6):
-        classes.append(size_class + 1)
+    largest = 100 * n // percent
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles))))
-    keys = []
-    for c in classes:
+    keys = [np.zeros(0, np.uint64)]
+    for c in range(size_class(n), size_class(largest) + 1):
         most = int(CLASS_GROWTH ** (c + 1) + 1)
-        differences = 2 * most * (100 - percent) // (100 + percent)
+        differences = (n + min(largest, most)) * (100 - percent) // (100 + percent)
         if not differences:
             continue  # only equal sets are linked, and those are one node already
-        groups = int(1.1 * (differences + 1)) + 2
+        groups = int(1.25 * (2 * most * (100 - percent) // (100 + percent) + 1)) + 2
         edges = np.searchsorted(shingles, (np.arange(1, groups, dtype=np.float64) / groups * 2.0**64).astype(np.uint64))
         edges = np.concatenate(([0], edges, [n]))
         key = mix((total[edges[1:]] - total[edges[:-1]]) ^ mix(np.arange(groups, dtype=np.uint64) + np.uint64(c << 32)))
-        filled = np.diff(edges) > 0
-        keys.append(key if filled.sum() <= differences else key[filled])
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        keys.append(key[np.lexsort((key, np.diff(edges)))[-differences - 1 :]])
+    return np.concatenate(keys).view(np.int64)
 
 
 def count_vector(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((mix(shingles) >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Whether each of many fine groups holds an odd number of shingles, one bit a group.
+
+    Wherever two sets' bits differ, so do their counts: the number of such
+    bits is a lower bound of the shingles that only one set has.
+    """
+    groups = 1 << max(10, (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((mix(shingles) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Lower bound of the shingles that only one of two sets has, from their parities."""
+    fine, coarse = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len, reverse=True)
+    folded = np.bitwise_xor.reduce(fine.reshape(-1, len(coarse)), axis=0)
+    return int(np.bitwise_count(folded ^ coarse).sum())
+
+
 class CountTree:
     """R-tree over count vectors: every node keeps its points' coordinate-wise maxima and their least size."""
 
@@ -158,11 +177,11 @@ def _in_blocks(rows: Iterator[tuple], columns: list[str], size: int = 2000) -> I
     yield pd.DataFrame(block, columns=columns, dtype=object)
 
 
-def _filter_bits(nodes: DataFrame) -> np.ndarray:
-    """Bitmap of fixed size with a bit set for every node's hash."""
-    bit = F.pmod("node", F.lit(FILTER_BITS))
+def _filter_bits(values: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size with a bit set for every ``value``."""
+    bit = F.pmod("value", F.lit(FILTER_BITS))
     parts = (
-        nodes.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("at"))
+        values.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("at"))
         .groupBy("part")
         .agg(F.bitmap_construct_agg("at").alias("bits"))
         .collect()
@@ -174,33 +193,52 @@ def _filter_bits(nodes: DataFrame) -> np.ndarray:
     return bits
 
 
-def _has_bit(bits: np.ndarray, node: int) -> bool:
-    value = node % FILTER_BITS
+def _has_bit(bits: np.ndarray, value: int) -> bool:
+    value %= FILTER_BITS
     bucket, position = (1 + (value - 1) // 32768, (value - 1) % 32768) if value > 0 else (0, 0)
     return bool(bits[bucket * 4096 + position // 8] >> (position % 8) & 1)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold: count vectors rule most others out, shingles decide."""
-    points = sets.select("node", "size", "counts")
-    bound = F.aggregate(F.zip_with("x.counts", "y.counts", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
+def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that reach the threshold.
+
+    Parities rule most others out.  Only the sets of the remaining pairs are
+    built again from their texts and compared.
+    """
+
+    def possible(batches):
+        for batch in batches:
+            least = np.array([least_difference(p, q) for p, q in zip(batch.p, batch.q)], np.int64)
+            yield batch.loc[least * (100 + percent) <= batch.sizes * (100 - percent), ["a", "b", "text_a", "text_b"]]
+
     near = (
-        pairs.join(points.alias("x"), F.col("a") == F.col("x.node"))
-        .join(points.alias("y"), F.col("b") == F.col("y.node"))
-        .where(bound * (100 + percent) >= percent * (F.col("x.size") + F.col("y.size")))
-        .select("a", "b")
+        pairs.join(points.select(F.col("node").alias("a"), F.col("n_shingles").alias("m"), F.col("parities").alias("p"), F.col("text_key").alias("text_a")), "a")
+        .join(points.select(F.col("node").alias("b"), F.col("n_shingles").alias("n"), F.col("parities").alias("q"), F.col("text_key").alias("text_b")), "b")
+        .where(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
+        .select("a", "b", "p", "q", "text_a", "text_b", (F.col("m") + F.col("n")).alias("sizes"))
+        .mapInPandas(possible, "a long, b long, text_a long, text_b long")
     )
+    near = saved(near, "near_pairs")
+    wanted = near.select(F.explode(F.array("text_a", "text_b")).alias("value"))
+    bits = texts.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
+
+    def shingles(batches):
+        few = (batch[[_has_bit(bits.value, key) for key in batch.text_key]] for batch in batches)
+        yield from _in_blocks(((node, s.view(np.int64)) for _, s, node, new in _texts(few, width) if new), ["node", "shingles"], 200)
+
+    sets = texts.mapInPandas(shingles, "node long, shingles array<long>")
+    sets = sets.join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    sets = saved(sets.dropDuplicates(["node"]), "candidate_sets")
     shared = F.size(F.array_intersect("x.shingles", "y.shingles")).cast("long")
     return (
-        saved(near, "near_pairs")
-        .join(sets.alias("x"), F.col("a") == F.col("x.node"))
+        near.join(sets.alias("x"), F.col("a") == F.col("x.node"))
         .join(sets.alias("y"), F.col("b") == F.col("y.node"))
-        .where(100 * shared >= percent * (F.col("x.size") + F.col("y.size") - shared))
+        .where(100 * shared >= percent * (F.size("x.shingles") + F.size("y.shingles") - shared))
         .select("a", "b")
     )
 
 
-def _unconnected_pairs(met: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs that met, are not connected yet and pass the bound.
 
     Pivots were compared with everyone they met, so only places with three or
@@ -221,7 +259,7 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, sets: DataFrame, percen
     tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
     members = (
         rooted.join(open_places.select("key", "n"), "key")
-        .join(sets.select("node", "counts"), "node")
+        .join(points.select("node", "counts"), "node")
         .select("key", "node", "root", "counts", tile.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
         .select("key", "node", "root", "counts", "own", F.least("own", "other").alias("t"), F.greatest("own", "other").alias("u"))
     )
@@ -261,40 +299,29 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     doc_id reachable by links.  Texts without words (null, empty) have no
     shingles and link with nothing.  Equal texts are linked.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def describe(batches):
-        rows = ((row.doc_id, len(s), node) for row, s, node, _ in _texts(batches, width))
-        for block in _in_blocks(rows, ["doc_id", "n_shingles", "node"]):
-            yield block.astype({"doc_id": "Int64", "node": "Int64"})
+        for row, s, node, new in _texts(batches, width):
+            once = (row.text_key, count_vector(s), parities(s), group_keys(s, percent)) if new else (None,) * 4
+            yield row.doc_id, len(s), node, *once
 
-    def keys(batches):
-        rows = ((node, group_keys(s, percent)) for _, s, node, new in _texts(batches, width) if new)
-        yield from _in_blocks(rows, ["node", "keys"])
-
-    described = saved(texts.mapInPandas(describe, "doc_id long, n_shingles long, node long"), "shingle_sets")
+    columns = "doc_id long, n_shingles long, node long, text_key long, counts array<int>, parities binary, keys array<long>"
+    names = [column.split()[0] for column in columns.split(", ")]
+    described = saved(texts.mapInPandas(lambda batches: _in_blocks(describe(batches), names), columns), "shingle_sets")
+    # Equal texts of different tasks are told apart no more.
+    points = described.where("text_key IS NOT NULL").drop("doc_id", "keys").dropDuplicates(["node"])
 
     turn = F.pmod("key", F.lit(PIVOT_ORDERS))
     by_turn = Window.partitionBy("key").orderBy(F.xxhash64("node", turn), "node")
-    places = texts.mapInPandas(keys, "node long, keys array<long>").select("node", F.explode("keys").alias("key"))
+    places = described.select("node", F.explode("keys").alias("key"))
     met = saved(places.withColumn("pivot", F.first("node").over(by_turn)).where("node != pivot").distinct(), "shared_groups")
     met_all = met.select("key", "node").unionByName(met.select("key", F.col("pivot").alias("node"))).distinct()
     first_pairs = met.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
 
-    bits = texts.sparkSession.sparkContext.broadcast(_filter_bits(met_all.select("node").distinct()))
-
-    def candidate_sets(batches):
-        rows = (
-            (node, len(s), count_vector(s), s.view(np.int64)) for _, s, node, new in _texts(batches, width) if new and _has_bit(bits.value, node)
-        )
-        yield from _in_blocks(rows, ["node", "size", "counts", "shingles"], 200)
-
-    sets = texts.mapInPandas(candidate_sets, "node long, size long, counts array<int>, shingles array<long>")
-    sets = saved(sets.dropDuplicates(["node"]), "candidate_sets")
-
-    links = saved(_verified(first_pairs, sets, percent), "verified_links")
-    late = _unconnected_pairs(met_all, components(links), sets, percent).join(first_pairs, ["a", "b"], "left_anti")
-    roots = components(links.unionByName(_verified(late, sets, percent)))
+    links = saved(_verified(first_pairs, points, texts, width, percent), "verified_links")
+    late = _unconnected_pairs(met_all, components(links), points, percent).join(first_pairs, ["a", "b"], "left_anti")
+    roots = components(links.unionByName(_verified(late, points, texts, width, percent)))
 
     placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
