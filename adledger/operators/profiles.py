@@ -60,26 +60,18 @@ def lookup_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of distinct requested ids broadcast to the timeline scan.
-MAX_BROADCAST_IDS = 1_000_000
+def requested_cells(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """The timeline cells of the requested users only.
 
-
-def requested_cells(requests: DataFrame, cells: DataFrame, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """The timeline cells of the requested users only, when that set is small enough.
-
-    The distinct valid requested ids are counted; at most ``max_ids`` are
-    broadcast and matched against each cell's key user, so only those users'
-    cells are resolved and nothing is shuffled.  More ids than that: all
-    cells, resolved as usual.  The answers are the same either way.
+    One semi-join on each cell's key user, so that only those users' cells are
+    resolved.  Adaptive execution broadcasts the distinct ids if they are small.
     """
     wanted = (
         requests.where(F.col("user_id").isNotNull() & (F.col("user_id") != ""))
         .select(F.col("user_id").alias("_wanted"))
         .distinct()
     )
-    if wanted.count() > max_ids:
-        return cells
-    return cells.join(F.broadcast(wanted), keys.key_user("row_key") == F.col("_wanted"), "left_semi")
+    return cells.join(wanted, keys.key_user("row_key") == F.col("_wanted"), "left_semi")
 
 
 def render_profiles_json(profiles: DataFrame) -> DataFrame:

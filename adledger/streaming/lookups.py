@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.operators import profiles
@@ -21,22 +20,13 @@ def write_profiles(profile_rows: DataFrame, path: str) -> DataFrame:
     return profile_rows.sparkSession.read.parquet(path)
 
 
-# Largest number of distinct requested ids broadcast to the profile scan;
-# beyond it the semi-join shuffles both sides.
-MAX_BROADCAST_IDS = 1_000_000
-
-
 def answer_batch(requests: DataFrame, profile_table: DataFrame) -> DataFrame:
     """Answers for one micro-batch of requests.
 
-    Only the profiles of the batch's requested ids are taken: the batch's
-    distinct ids are counted, and when they are at most ``MAX_BROADCAST_IDS``
-    they are broadcast to the profile scan, so the profile table is read but
-    never shuffled; a larger batch falls back to a shuffled semi-join.
+    A semi-join takes only the profiles of the requested ids; adaptive
+    execution broadcasts the distinct ids if they are small.
     """
     wanted = requests.select("user_id").where("user_id IS NOT NULL AND user_id <> ''").distinct()
-    if wanted.count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
     found = profile_table.join(wanted, "user_id", "left_semi")
     return profiles.lookup_profiles(requests, found)
 

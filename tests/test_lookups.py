@@ -133,10 +133,11 @@ def test_requested_cell_pruning_changes_no_answer(spark, cells):
         S.REQUEST_SCHEMA,
     )
 
-    def answers(max_ids):
-        rows = timeline.flatten_cells(profiles.requested_cells(requests, cells, max_ids))
+    def answers(some_cells):
+        rows = timeline.flatten_cells(some_cells)
         out = profiles.lookup_profiles(requests, profiles.user_profiles(rows))
         return sorted((r.request_id, r.status, r.event_count, tuple(map(tuple, r.recent_events))) for r in out.collect())
 
-    # Pruned (ids broadcast) and unpruned (more ids than allowed) agree.
-    assert answers(1_000_000) == answers(0)
+    pruned = profiles.requested_cells(requests, cells)
+    assert 0 < pruned.count() < cells.count()
+    assert answers(pruned) == answers(cells)
