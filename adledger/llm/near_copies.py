@@ -43,6 +43,8 @@ REMEMBERED = 1_000_000
 FILTER_BITS = 1 << 26
 # Documents of one meeting place that are searched in one task.
 TILE = 4096
+# Groups whose parities go with a document into the search (512 bytes, whatever its length).
+MARKS = 4096
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -84,13 +86,13 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((mix(shingles) >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype(np.int32)
 
 
-def parities(shingles: np.ndarray) -> bytes:
+def parities(shingles: np.ndarray, groups: int | None = None) -> bytes:
     """Whether each of many fine groups holds an odd number of shingles, one bit a group.
 
     Wherever two sets' bits differ, so do their counts: the number of such
     bits is a lower bound of the shingles that only one set has.
     """
-    groups = 1 << max(10, (2 * len(shingles) - 1).bit_length())
+    groups = groups or 1 << max(10, (2 * len(shingles) - 1).bit_length())
     counts = np.bincount((mix(shingles) & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -239,7 +241,10 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int,
 
 
 def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs that met, are not connected yet and pass the bound.
+    """Pairs that met, are not connected yet and pass the bounds.
+
+    The tree bounds the overlap by count vectors.  Parities of finer groups
+    then rule out most of its finds before they leave the task.
 
     Pivots were compared with everyone they met, so only places with three or
     more documents matter.  Crowded places are cut into tiles, every two of
@@ -259,20 +264,23 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
     tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
     members = (
         rooted.join(open_places.select("key", "n"), "key")
-        .join(points.select("node", "counts"), "node")
-        .select("key", "node", "root", "counts", tile.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
-        .select("key", "node", "root", "counts", "own", F.least("own", "other").alias("t"), F.greatest("own", "other").alias("u"))
+        .join(points.select("node", "counts", "marks"), "node")
+        .select("key", "node", "root", "counts", "marks", tile.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+        .select("key", "node", "root", "counts", "marks", "own", F.least("own", "other").alias("t"), F.greatest("own", "other").alias("u"))
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def pairs(rows: list) -> pd.DataFrame:
-            place = pd.DataFrame(rows, columns=["node", "root", "counts"])
+            place = pd.DataFrame(rows, columns=["node", "root", "counts", "marks"])
             nodes, of = place.node.to_numpy(), place.root.to_numpy()
             counts = np.stack(place.counts.to_numpy())
+            sizes, marks = counts.sum(1), np.frombuffer(b"".join(place.marks), np.uint64).reshape(len(place), -1)
             tree, found = CountTree(counts), []
             for i, point in enumerate(counts):
                 hit = tree.search(point, percent)
                 hit = hit[(of[hit] != of[i]) & (nodes[hit] < nodes[i])]
+                apart = np.bitwise_count(marks[hit] ^ marks[i]).sum(1, dtype=np.int64)
+                hit = hit[apart * (100 + percent) <= (sizes[hit] + sizes[i]) * (100 - percent)]
                 found.append(np.stack((np.full(len(hit), nodes[i]), nodes[hit]), 1))
             return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
@@ -283,7 +291,7 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
                     if rows:
                         yield pairs(rows)
                     place, rows = (row.key, row.t, row.u), []
-                rows.append((row.node, row.root, row.counts))
+                rows.append((row.node, row.root, row.counts, row.marks))
         if rows:
             yield pairs(rows)
 
@@ -303,10 +311,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     def describe(batches):
         for row, s, node, new in _texts(batches, width):
-            once = (row.text_key, count_vector(s), parities(s), group_keys(s, percent)) if new else (None,) * 4
+            once = (row.text_key, count_vector(s), parities(s), parities(s, MARKS), group_keys(s, percent)) if new else (None,) * 5
             yield row.doc_id, len(s), node, *once
 
-    columns = "doc_id long, n_shingles long, node long, text_key long, counts array<int>, parities binary, keys array<long>"
+    columns = "doc_id long, n_shingles long, node long, text_key long, counts array<int>, parities binary, marks binary, keys array<long>"
     names = [column.split()[0] for column in columns.split(", ")]
     described = saved(texts.mapInPandas(lambda batches: _in_blocks(describe(batches), names), columns), "shingle_sets")
     # Equal texts of different tasks are told apart no more.
