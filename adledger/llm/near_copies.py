@@ -14,7 +14,8 @@ common passage alone hardly ever causes.
 
 Pairs are needed only to connect groups of copies.  So each document is first
 compared with a few pivots of the places where it meets others; the trees then
-search only for pairs between documents that are not connected yet.  Work
+search only for pairs between documents that are not connected yet: first for
+just enough of them to connect each place, then for all that are left.  Work
 stays near linear in the size of a group of copies, and no link between
 different groups is lost.
 """
@@ -240,9 +241,12 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int,
     )
 
 
-def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs that met, are not connected yet and pass the bounds.
 
+    Unless ``every`` pair is wanted, a place gives only as many as would connect
+    its documents if all were links, each document's closest ones.
+
     The tree bounds the overlap by count vectors.  Parities of finer groups
     then rule out most of its finds before they leave the task.
 
@@ -272,7 +276,7 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def pairs(rows: list) -> pd.DataFrame:
             place = pd.DataFrame(rows, columns=["node", "root", "counts", "marks"])
-            nodes, of = place.node.to_numpy(), place.root.to_numpy()
+            nodes, of = place.node.to_numpy(), place.root.to_numpy(copy=True)
             counts = np.stack(place.counts.to_numpy())
             sizes, marks = counts.sum(1), np.frombuffer(b"".join(place.marks), np.uint64).reshape(len(place), -1)
             tree, found = CountTree(counts), []
@@ -280,7 +284,13 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
                 hit = tree.search(point, percent)
                 hit = hit[(of[hit] != of[i]) & (nodes[hit] < nodes[i])]
                 apart = np.bitwise_count(marks[hit] ^ marks[i]).sum(1, dtype=np.int64)
-                hit = hit[apart * (100 + percent) <= (sizes[hit] + sizes[i]) * (100 - percent)]
+                near = apart * (100 + percent) <= (sizes[hit] + sizes[i]) * (100 - percent)
+                hit = hit[near]
+                if len(hit) and not every:
+                    hit = hit[np.argsort(apart[near], kind="stable")]
+                    joined, closest = np.unique(of[hit], return_index=True)
+                    hit = hit[closest]
+                    of[np.isin(of, joined)] = of[i]
                 found.append(np.stack((np.full(len(hit), nodes[i]), nodes[hit]), 1))
             return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
@@ -328,8 +338,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first_pairs = met.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
 
     links = saved(_verified(first_pairs, points, texts, width, percent), "verified_links")
-    late = _unconnected_pairs(met_all, components(links), points, percent).join(first_pairs, ["a", "b"], "left_anti")
-    roots = components(links.unionByName(_verified(late, points, texts, width, percent)))
+    for every in (False, True):
+        late = _unconnected_pairs(met_all, components(links), points, percent, every).join(first_pairs, ["a", "b"], "left_anti")
+        links = saved(links.unionByName(_verified(late, points, texts, width, percent)), "verified_links")
+    roots = components(links)
 
     placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
