@@ -189,7 +189,8 @@ def apply_hourly_batches(
     versions, staged partitioned by hour.  Then batch b is committed as store
     batch ``first_store_batch + b`` before batch b+1 starts; each commit reads
     only its own staged partition.  Re-running a batch overwrites its
-    partition, so the result does not change.  Returns the number of batches.
+    partition, so the result does not change.  Returns the number of batches
+    written; hours without keyable deliveries have none.
     No data passes through the driver.
     """
     spark = messages.sparkSession
@@ -211,13 +212,12 @@ def apply_hourly_batches(
     )
     staging = f"{staging_path}/run={commits.new_run_id()}"
     staged_versions.write.mode("errorifexists").partitionBy("b").parquet(staging)
-    staged = spark.read.parquet(staging)
-    last = staged.agg(F.max("b")).first()[0]
-    if last is None:
-        return 0
-    for b in range(int(last) + 1):
+    staged = spark.read.schema(staged_versions.schema).parquet(staging)
+    # One row per publish hour that has deliveries; empty hours cost nothing.
+    hours = sorted(r.b for r in staged.select("b").distinct().collect())
+    for b in hours:
         stores.write_timeline_batch(staged.where(F.col("b") == b), store_path, first_store_batch + b)
-    return int(last) + 1
+    return len(hours)
 
 
 def merged_timeline(spark: SparkSession, store_path: str, first_store_batch: int = 1) -> DataFrame:

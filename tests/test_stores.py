@@ -133,3 +133,17 @@ def test_compaction_loses_no_batch_whatever_its_number(spark):
     assert live() == [("a#1", 20260301, "impression"), ("b#1", 1, "view")]
     stores.compact_store(spark, root)
     assert live() == [("a#1", 20260301, "impression"), ("b#1", 1, "view")]
+
+
+def test_hours_without_deliveries_write_no_batch(spark):
+    root = tempfile.mkdtemp(prefix="adledger-store-")
+
+    def message(name, year):
+        # A payload made up for this test.
+        payload = b'{"user_id": "user_1", "event_type": "click", "event_timestamp": %d}' % year
+        return name, dt.datetime(year, 3, 1, tzinfo=dt.timezone.utc), bytearray(payload)
+
+    messages = spark.createDataFrame([message("1", 2006), message("2", 2026)], S.MESSAGE_SCHEMA)
+    assert jobs.apply_hourly_batches(messages, f"{root}/timeline", f"{root}/staging") == 2
+    assert stores.current_timeline(spark, f"{root}/timeline").count() == 2
+    assert jobs.apply_hourly_batches(messages.limit(0), f"{root}/none", f"{root}/staging") == 0
