@@ -1,14 +1,14 @@
-"""Main text of web pages by differencing pages with neighbouring URLs.
+"""Main text of web pages, from their markup and their neighbours.
 
-Pages of a host come from few templates, and pages with neighbouring URL paths
-mostly from the same one.  Each page's lines are aligned with those of its
-nearest neighbour by longest common subsequence, and shared lines are deleted.
+Markup that names its purpose decides first: text in menus, footers or adverts
+goes, text in an ``<article>`` or ``<main>`` stays.  Template text there often
+varies from page to page, and articles can share whole paragraphs, so comparing
+texts would be wrong in both.
 
-Template text often varies from page to page while its place doesn't, and
-articles can share whole paragraphs.  So a line inside a menu, footer or advert
-is compared by its place in the markup, other lines by their text, and lines of
-an ``<article>`` or ``<main>`` not at all.  What then still stands in an
-element that never holds the article is removed as well.
+All other lines are aligned with those of a page with a neighbouring URL, which
+mostly comes from the same template, by longest common subsequence.  Lines that
+both have are template text and go; the page's own lines stay, whether or not
+it has an article as well.
 """
 
 from __future__ import annotations
@@ -39,17 +39,16 @@ FRAME_NAMES = frozenset(
 
 class Line(NamedTuple):
     text: str
-    key: str  # what the line is compared by
     frame: bool  # inside an element that surrounds articles
     article: bool
 
 
 class _Lines(HTMLParser):
-    """Collects a page's blocks of text with their place in the markup."""
+    """Collects a page's blocks of text and what their markup says of them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, place, frame, article
+        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, frame, article
         self.parts: list[str] = []
         self.lines: list[Line] = []
 
@@ -57,8 +56,8 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            _, place, frame, article = self.open[-1]
-            self.lines.append(Line(text, place if frame else text, frame, article and not frame))
+            _, frame, article = self.open[-1]
+            self.lines.append(Line(text, frame, article and not frame))
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -68,13 +67,13 @@ class _Lines(HTMLParser):
             self._close("p")
         if tag in VOID:
             return
-        _, place, frame, article = self.open[-1]
+        _, frame, article = self.open[-1]
         names = set(re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())) - {""}
         frame = frame or tag in FRAME_TAGS or bool(names & FRAME_NAMES) or tag == "header" and not article
-        if tag in INLINE and frame == self.open[-1][2]:
+        if tag in INLINE and frame == self.open[-1][1]:
             return
         self.flush()
-        self.open.append((tag, f"{place}/{tag}.{'.'.join(sorted(names))}", frame, article or tag in ("article", "main")))
+        self.open.append((tag, frame, article or tag in ("article", "main")))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -132,12 +131,10 @@ def shared(a: list[str], b: list[str]) -> set[int]:
 
 def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     """The page's own lines, joined by an empty line."""
-    compared = [i for i, line in enumerate(page) if not line.article]
-    common = shared([page[i].key for i in compared], [x.key for x in neighbour or () if not x.article])
+    compared = [i for i, line in enumerate(page) if not (line.frame or line.article)]
+    common = shared([page[i].text for i in compared], [x.text for x in neighbour or () if not (x.frame or x.article)])
     template = {compared[i] for i in common}
-    has_article = any(line.article for line in page)
-    own = (line for i, line in enumerate(page) if line.article or not (has_article or line.frame or i in template))
-    return "\n\n".join(line.text for line in own)
+    return "\n\n".join(line.text for i, line in enumerate(page) if not (line.frame or i in template))
 
 
 def _common_prefix(a: str, b: str) -> int:

@@ -252,6 +252,19 @@ def test_page_text(spark):
     assert html_text.shared(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 2, 5, 6}, {1, 4, 5, 6}, {1, 2, 3, 5}, {3, 4, 5, 6})
 
 
+def extracted(spark, pages: dict) -> dict:
+    """Main text by URL."""
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages.items())]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    return {r.url: r.text for r in html_text.extract_text(table).collect()}
+
+
+def test_page_text_beside_an_article_stays(spark):
+    page = "<div>Site name</div><div><p>Body {0}.</p></div><article>Teaser {0}</article><div>Imprint</div>"
+    got = extracted(spark, {f"http://a.example/{i}": page.format(i) for i in range(3)})
+    assert got == {f"http://a.example/{i}": f"Body {i}.\n\nTeaser {i}" for i in range(3)}
+
+
 def test_toxicity_of_unseen_texts_and_spellings(spark, docs, none):
     # "grobnik" is an invented insult.
     texts = [prose(i, 60) for i in range(300)]
