@@ -13,7 +13,6 @@ it has an article as well.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -29,12 +28,14 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements, class names and roles of what surrounds an article.
 FRAME_TAGS = frozenset(
-    "head title nav footer aside form script style noscript template iframe svg button select textarea dialog menu object canvas".split()
+    "title nav footer aside script style noscript template iframe svg button select textarea dialog menu object canvas".split()
 )
 FRAME_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal nav navbar "
     "navigation newsletter notice popup promo related search share sidebar social sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+# Whatever their names, these hold a page's text.
+BODY_TAGS = frozenset("html body main article".split())
 
 
 class Line(NamedTuple):
@@ -43,21 +44,37 @@ class Line(NamedTuple):
     article: bool
 
 
+class _Element:
+    """An open element; whether it is a frame is settled at the end of the page."""
+
+    def __init__(self, tag: str, parent: _Element | None, frame: bool = False, named: bool = False):
+        self.tag, self.parent = tag, parent
+        self.frame = frame  # by its tag
+        self.named = named  # by its class, id or role, which counts unless it holds an article
+        self.article = tag in ("article", "main") or parent is not None and parent.article
+        self.holds_article = False
+
+
 class _Lines(HTMLParser):
-    """Collects a page's blocks of text and what their markup says of them."""
+    """Collects a page's blocks of text with the element that each stands in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, frame, article
+        self.open = [_Element("", None)]
+        self.elements = self.open[:]
         self.parts: list[str] = []
-        self.lines: list[Line] = []
+        self.found: list[tuple[str, _Element]] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            _, frame, article = self.open[-1]
-            self.lines.append(Line(text, frame, article and not frame))
+            self.found.append((text, self.open[-1]))
+
+    def lines(self) -> list[Line]:
+        for element in self.elements[1:]:  # parents come before their children
+            element.frame |= element.parent.frame or element.named and not element.holds_article
+        return [Line(text, e.frame, e.article and not e.frame) for text, e in self.found]
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -67,13 +84,19 @@ class _Lines(HTMLParser):
             self._close("p")
         if tag in VOID:
             return
-        _, frame, article = self.open[-1]
-        names = set(re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())) - {""}
-        frame = frame or tag in FRAME_TAGS or bool(names & FRAME_NAMES) or tag == "header" and not article
-        if tag in INLINE and frame == self.open[-1][1]:
+        parent = self.open[-1]
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+        named = tag not in BODY_TAGS and not FRAME_NAMES.isdisjoint(names)
+        if tag in INLINE and not named:
             return
         self.flush()
-        self.open.append((tag, frame, article or tag in ("article", "main")))
+        if tag in ("article", "main"):
+            for element in reversed(self.open):
+                if element.holds_article:
+                    break
+                element.holds_article = True
+        self.open.append(_Element(tag, parent, tag in FRAME_TAGS or tag == "header" and not parent.article, named))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -82,15 +105,15 @@ class _Lines(HTMLParser):
 
     def _close(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self.flush()
                 del self.open[depth:]
                 return
-            if tag == "p" and self.open[depth][0] not in INLINE:
+            if tag == "p" and self.open[depth].tag not in INLINE:
                 return
 
     def handle_data(self, data):
-        if self.open[-1][0] not in ("script", "style"):
+        if self.open[-1].tag not in ("script", "style"):
             self.parts.append(data)
 
 
@@ -99,7 +122,7 @@ def page_lines(html: str | None) -> list[Line]:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.lines
+    return parser.lines()
 
 
 def shared(a: list[str], b: list[str]) -> set[int]:

@@ -265,6 +265,17 @@ def test_page_text_beside_an_article_stays(spark):
     assert got == {f"http://a.example/{i}": f"Body {i}.\n\nTeaser {i}" for i in range(3)}
 
 
+def test_page_text_survives_names_that_sound_like_frames():
+    def text(html):
+        return html_text.main_text(html_text.page_lines(html), None)
+
+    for tag, name in (("body", "has-sidebar"), ("body", "sidebar"), ("div", "layout-with-sidebar"), ("main", "no-header"), ("article", "related")):
+        assert text(f"<html><{tag} class='{name}'><p>Body.</p></{tag}>") == "Body."
+    assert text("<div id=banner>Before.<div><article>Body.</article></div></div><div id=banner>Buy</div>") == "Before.\n\nBody."
+    assert text("<head><title>T</title><body><form><p>Body.</p></form>") == "Body."
+    assert text("<div class='box Sidebar'>Menu</div><p>Body. <span class=ad>Buy</span></p>") == "Body."
+
+
 def test_toxicity_of_unseen_texts_and_spellings(spark, docs, none):
     # "grobnik" is an invented insult.
     texts = [prose(i, 60) for i in range(300)]
