@@ -8,14 +8,19 @@ texts would be wrong in both.
 All other lines are aligned with those of a page with a neighbouring URL, which
 mostly comes from the same template, by longest common subsequence.  Lines that
 both have are template text and go; the page's own lines stay, whether or not
-it has an article as well.
+it has an article as well.  A copy of the page, such as its print version, can't
+tell the two apart, so the nearest page with another text is taken.
 """
 
 from __future__ import annotations
 
+import itertools
+import pickle
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import pandas as pd
@@ -34,6 +39,10 @@ FRAME_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal nav navbar "
     "navigation newsletter notice popup promo related search share sidebar social sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+# Two pages are copies if one has less than this share of text that the other lacks.
+OWN_TEXT = 0.02
+# Bytes of waiting pages that a task keeps in memory; more go to its temporary folder.
+WAITING = 1 << 26
 # Whatever their names, these hold a page's text.
 BODY_TAGS = frozenset("html body main article".split())
 
@@ -160,40 +169,76 @@ def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
     return "\n\n".join(line.text for i, line in enumerate(page) if not (line.frame or i in template))
 
 
-def _common_prefix(a: str, b: str) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+class Page(NamedTuple):
+    page_id: int | None
+    url: str | None
+    host: str
+    path: str
+    lines: list[Line]
 
 
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pages arrive in order of host and path; each is compared with the nearer of the two beside it."""
+def copies(a: Page, b: Page) -> bool:
+    """Whether one page's text, without its frames, is all or nearly all in the other."""
+    x, y = (Counter(line.text for line in page.lines if not line.frame) for page in (a, b))
+    size, other, both = (sum(len(text) * n for text, n in texts.items()) for texts in (x, y, x & y))
+    return both >= (1 - OWN_TEXT) * min(size, other)
+
+
+def nearness(a: Page, b: Page) -> tuple[int, int]:
+    """Length of the paths' common start, then the number of texts that both pages have."""
+    start = next((i for i, (x, y) in enumerate(zip(a.path, b.path)) if x != y), min(len(a.path), len(b.path)))
+    return start, len({line.text for line in a.lines} & {line.text for line in b.lines})
+
 
-    def pages():
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                yield row, page_lines(row.html)
-        yield None, None
+def with_neighbours(pages: Iterator[Page]) -> Iterator[tuple[Page, Page | None]]:
+    """Each page with the nearer of the closest pages before and after it that aren't copies of it.
 
+    Pages come in order of host and path.  Only copies at the start of a host
+    have to wait for another text.
+    """
     before = current = None
-    rows = []
-    for after in pages():
-        if current:
-            row, lines = current
-            near = [p for p in (before, after) if p and p[0] is not None and p[0].host == row.host]
-            best = max(near, key=lambda p: _common_prefix(p[0].path, row.path), default=(None, None))
-            text = main_text(lines, best[1])
-            rows.append((row.page_id, row.url, text, len(text)))
-        if rows and (len(rows) >= 500 or after[0] is None):
-            yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"]).astype({"page_id": "Int64"})
-            rows = []
-        before, current = current, after if after[0] is not None else None
+    with SpooledTemporaryFile(WAITING) as waiting:
+        n_waiting = 0
+        for after in itertools.chain(pages, [None]):
+            if current:
+                same_host = after is not None and after.host == current.host
+                follows = after if same_host and not copies(current, after) else None
+                if before or follows or not same_host:
+                    near = [p for p in (before, follows) if p]
+                    yield current, max(near, key=lambda p: nearness(p, current), default=None)
+                else:
+                    pickle.dump(current, waiting)
+                    n_waiting += 1
+                if n_waiting and (follows or not same_host):
+                    waiting.seek(0)
+                    for _ in range(n_waiting):
+                        page = pickle.load(waiting)
+                        yield page, follows if follows and not copies(page, follows) else None
+                    waiting.seek(0)
+                    waiting.truncate()
+                    n_waiting = 0
+                if not same_host:
+                    before = None
+                elif follows:
+                    before = current
+                elif before and copies(before, after):
+                    before = None
+            current = after
+
+
+def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    pages = (Page(row.page_id, row.url, row.host, row.path, page_lines(row.html)) for batch in batches for row in batch.itertuples(index=False))
+    rows = ((page.page_id, page.url, text := main_text(page.lines, near and near.lines), len(text)) for page, near in with_neighbours(pages))
+    while block := list(itertools.islice(rows, 500)):
+        yield pd.DataFrame(block, columns=["page_id", "url", "text", "n_chars"]).astype({"page_id": "Int64"})
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page; text is empty for null html.
 
     Pages are range-partitioned by host and path, so a host with a third of
-    all pages is spread over many tasks.  A host's only page has no neighbour
-    and is judged by its markup alone.
+    all pages is spread over many tasks.  A page without a neighbour, or with
+    none but copies, is judged by its markup alone.
     """
     url = r"^[^:/?#]*://([^/?#]*)([^?#]*)"
     located = pages.select(

@@ -265,6 +265,20 @@ def test_page_text_beside_an_article_stays(spark):
     assert got == {f"http://a.example/{i}": f"Body {i}.\n\nTeaser {i}" for i in range(3)}
 
 
+def test_page_text_of_copies_stays(spark):
+    def page(i, menu="<div>Menu</div>"):
+        return f"{menu}<div>{prose(i, 60)}</div>"
+
+    # Copies at the start, in the middle and at the end of a host; print versions have no menu.
+    texts = {"1": 1, "1/print": 1, "1?s=2": 1, "2": 2, "3": 3, "3?s=1": 3, "3?s=2": 3}
+    pages = {f"http://a.example/{path}": page(i) for path, i in texts.items()}
+    pages["http://a.example/1/print"] = page(1, "")
+    got = extracted(spark, pages)
+    assert got == {f"http://a.example/{path}": prose(i, 60) for path, i in texts.items()}
+    only = extracted(spark, {f"http://b.example/?s={i}": page(1) for i in range(3)})
+    assert set(only.values()) == {"Menu\n\n" + prose(1, 60)}
+
+
 def test_page_text_survives_names_that_sound_like_frames():
     def text(html):
         return html_text.main_text(html_text.page_lines(html), None)
