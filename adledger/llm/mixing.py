@@ -55,9 +55,13 @@ def _random(seed: int):
 
 
 def _rank(u, chance):
-    """Pareto rank mapped to (0, 1): the expected cut lies at 0.5."""
-    odds = (u / (1 - u)) / (chance / (1 - chance))
-    return odds / (1 + odds)
+    """Pareto rank: random odds by odds of inclusion."""
+    return (u / (1 - u)) / (chance / (1 - chance))
+
+
+def _bucket(u):
+    """Within a source all chances are equal, so ranks rise with ``u``, which is spread evenly whatever the chance."""
+    return F.floor(u * F.col("buckets"))
 
 
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3, seed: int = 0) -> DataFrame:
@@ -80,8 +84,9 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: floa
         .select(F.col("s").alias("source"), "source_size", "target", "copies", "chance", "rest", "buckets")
     )
     sources = saved(sources, "mix_sources")
-    ranked = with_source(sized.select("doc_id", "source", "size"), sources).withColumn("rank", _rank(_random(seed), F.col("chance")))
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * F.col("buckets")))
+    # Whole copies alone reach the target of a source without a rest.
+    sampled = with_source(sized.select("doc_id", "source", "size"), sources.where("rest > 0"))
+    ranked = sampled.withColumn("bucket", _bucket(_random(seed)))
     counts = ranked.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("docs"), F.first("rest").alias("rest"))
     so_far = Window.partitionBy("source").orderBy("bucket")
     filled = counts.withColumn("upto", F.sum("words").over(so_far)).withColumn("before", F.col("upto") - F.col("words"))
@@ -93,7 +98,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: floa
         sources.alias("a").join(zone.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select("a.*", "cut", "last", "room"), "mix_zone"
     )
     near = with_source(sized.select("doc_id", "source", "size"), zone).withColumn("rank", _rank(_random(seed), F.col("chance")))
-    near = near.where(F.floor(F.col("rank") * F.col("buckets")).between(F.col("cut"), F.col("last")))
+    near = near.where(_bucket(_random(seed)).between(F.col("cut"), F.col("last")))
     fitted = near.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("rank", "size"))).alias("near"), F.first("room").alias("room"))
     start = F.struct(F.col("room").cast("double").alias("left"), F.array().cast("array<double>").alias("taken"))
     fill = F.aggregate(
@@ -120,7 +125,7 @@ def copies_taken(seed: int = 0):
     """How often a document joined with its source's plan is taken."""
     rank = _rank(_random(seed), F.col("chance"))
     # Without a cut the rest takes every document of the source.
-    before = F.floor(rank * F.col("buckets")) < F.col("cut")
+    before = _bucket(_random(seed)) < F.col("cut")
     sampled = (F.col("rest") > 0) & (F.col("cut").isNull() | before | F.coalesce(F.array_contains("extra", rank), F.lit(False)))
     return F.col("copies") + sampled.cast("long")
 

@@ -150,6 +150,17 @@ def test_source_mix(docs, none):
     assert mixing.mix_report(none).count() == mixing.mixed_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("weights", [(1,), (1, 1.00001), (1, 3)])
+def test_source_mix_fits_few_documents_singly(spark, weights):
+    sized = spark.range(40_000).selectExpr("id AS doc_id", f"concat('s', id % {len(weights)}) AS source", "10L AS size")
+    plan = mixing.plan_mix(sized, weights)
+    taken = mixing.with_source(sized, plan).groupBy("source").agg(F.sum(F.col("size") * mixing.copies_taken()).alias("words"))
+    words = {r.source: r.words for r in taken.collect()}
+    for r in plan.collect():
+        assert len(r.extra or ()) <= 2 * mixing.ZONE and (r.rest or r.extra is None)
+        assert r.target - 10 < words[r.source] <= r.target
+
+
 def test_token_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
