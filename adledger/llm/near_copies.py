@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adledger.llm.common import free_name, saved
@@ -241,6 +241,38 @@ def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame, width: int,
     )
 
 
+def _dealt(rooted: DataFrame) -> DataFrame:
+    """Documents of the places that hold several roots: key, node, root and the tiles (t, u) that meet.
+
+    Pivots were compared with everyone they met, so only places with three or
+    more documents matter.  Crowded places are cut into tiles.  Documents of a
+    place's largest root are connected already, so their tiles don't meet each
+    other, only the tiles of the documents outside it.
+    """
+    who = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
+    open_places = (
+        rooted.groupBy("key", "root")
+        .agg(F.count("*").alias("docs"), who.alias("who"))
+        .groupBy("key")
+        .agg(F.sum("docs").alias("n"), F.max("docs").alias("inside"), F.max_by("root", "docs").alias("largest"), F.sum("who").alias("who"))
+        .where("n > 2 AND inside < n")
+        # The same documents mostly meet in many places; one will do.
+        .groupBy("who", "n")
+        .agg(F.min("key").alias("key"), F.min_by("largest", "key").alias("largest"), F.min_by("inside", "key").alias("inside"))
+    )
+    crowded, connected = F.col("n") > TILE, F.col("root") == F.col("largest")
+    outer = F.when(crowded, F.ceil((F.col("n") - F.col("inside")) / TILE)).otherwise(1).cast("int")
+    inner = F.when(crowded, F.ceil(F.col("inside") / TILE)).otherwise(0).cast("int")
+    hashed = F.xxhash64("node")
+    own = F.when(crowded & connected, F.col("outer") + F.pmod(hashed, F.col("inner"))).otherwise(F.pmod(hashed, F.col("outer"))).cast("int")
+    last = F.when(crowded & connected, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return (
+        rooted.join(open_places.select("key", "n", "largest", outer.alias("outer"), inner.alias("inner")), "key")
+        .select("key", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+        .select("key", "node", "root", F.least("own", "other").alias("t"), F.greatest("own", "other").alias("u"))
+    )
+
+
 def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs that met, are not connected yet and pass the bounds.
 
@@ -249,29 +281,9 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
 
     The tree bounds the overlap by count vectors.  Parities of finer groups
     then rule out most of its finds before they leave the task.
-
-    Pivots were compared with everyone they met, so only places with three or
-    more documents matter.  Crowded places are cut into tiles, every two of
-    which meet in a task of their own.
     """
     rooted = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    who = F.sum(F.xxhash64("node").cast("decimal(38,0)"))
-    open_places = (
-        rooted.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), who.alias("who"))
-        .where("n > 2 AND low < high")
-        # The same documents mostly meet in many places; one will do.
-        .groupBy("who", "n")
-        .agg(F.min("key").alias("key"))
-    )
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    tile = F.pmod(F.xxhash64("node"), tiles).cast("int")
-    members = (
-        rooted.join(open_places.select("key", "n"), "key")
-        .join(points.select("node", "counts", "marks"), "node")
-        .select("key", "node", "root", "counts", "marks", tile.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
-        .select("key", "node", "root", "counts", "marks", "own", F.least("own", "other").alias("t"), F.greatest("own", "other").alias("u"))
-    )
+    members = _dealt(rooted).join(points.select("node", "counts", "marks"), "node")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def pairs(rows: list) -> pd.DataFrame:
@@ -279,10 +291,13 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
             nodes, of = place.node.to_numpy(), place.root.to_numpy(copy=True)
             counts = np.stack(place.counts.to_numpy())
             sizes, marks = counts.sum(1), np.frombuffer(b"".join(place.marks), np.uint64).reshape(len(place), -1)
-            tree, found = CountTree(counts), []
-            for i, point in enumerate(counts):
-                hit = tree.search(point, percent)
-                hit = hit[(of[hit] != of[i]) & (nodes[hit] < nodes[i])]
+            tree, found = CountTree(counts), [np.zeros((0, 2), np.int64)]
+            # Of two documents with different roots, at least one is outside the largest.
+            _, which, docs = np.unique(of, return_inverse=True, return_counts=True)
+            outside = which != docs.argmax()
+            for i in np.flatnonzero(outside):
+                hit = tree.search(counts[i], percent)
+                hit = hit[(of[hit] != of[i]) & (~outside[hit] | (nodes[hit] < nodes[i]))]
                 apart = np.bitwise_count(marks[hit] ^ marks[i]).sum(1, dtype=np.int64)
                 near = apart * (100 + percent) <= (sizes[hit] + sizes[i]) * (100 - percent)
                 hit = hit[near]
@@ -291,7 +306,7 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
                     joined, closest = np.unique(of[hit], return_index=True)
                     hit = hit[closest]
                     of[np.isin(of, joined)] = of[i]
-                found.append(np.stack((np.full(len(hit), nodes[i]), nodes[hit]), 1))
+                found.append(np.stack((np.maximum(nodes[hit], nodes[i]), np.minimum(nodes[hit], nodes[i])), 1))
             return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
         place, rows = None, []
@@ -331,9 +346,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     points = described.where("text_key IS NOT NULL").drop("doc_id", "keys").dropDuplicates(["node"])
 
     turn = F.pmod("key", F.lit(PIVOT_ORDERS))
-    by_turn = Window.partitionBy("key").orderBy(F.xxhash64("node", turn), "node")
     places = described.select("node", F.explode("keys").alias("key"))
-    met = saved(places.withColumn("pivot", F.first("node").over(by_turn)).where("node != pivot").distinct(), "shared_groups")
+    # Different nodes have different hashes in a turn, so each place has one pivot.
+    pivots = places.groupBy("key").agg(F.min_by("node", F.xxhash64("node", turn)).alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    met = saved(places.join(pivots.drop("n"), "key").where("node != pivot").distinct(), "shared_groups")
     met_all = met.select("key", "node").unionByName(met.select("key", F.col("pivot").alias("node"))).distinct()
     first_pairs = met.select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct()
 

@@ -99,6 +99,29 @@ def test_near_copies_match_all_pairs(spark, docs, none, width, percent):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_crowded_places_compare_only_what_is_not_connected(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 10)
+    # One place with 900 connected documents, 30 of another group and 5 single ones.
+    root = {n: 0 if n < 900 else 900 if n < 930 else n for n in range(935)}
+    rooted = spark.createDataFrame([(7, n, r) for n, r in root.items()], "key long, node long, root long")
+    cells: dict = {}
+    for r in near_copies._dealt(rooted).collect():
+        cells.setdefault((r.t, r.u), set()).add(r.node)
+    together = {(a, b) for nodes in cells.values() for a in nodes for b in nodes if a > b}
+    assert all((a, b) in together for a in root for b in range(a) if root[a] != root[b])
+    assert sum(map(len, cells.values())) < 900 * 4 + 35 * 94 + 1
+
+
+def test_near_copies_in_crowded_places_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 4)
+    rows, rng, words = [], random.Random(6), prose(3, 120).split()
+    for k in range(60):
+        words[rng.randrange(len(words))] = f"w{k}"
+        rows.append((k, " ".join(words), None, None, None))
+    table = spark.createDataFrame(rows, DOCS)
+    assert Counter(map(tuple, near_copies.near_copy_groups(table).collect())) == plain_groups(table.collect(), 5, 80)
+
+
 def test_linked_sets_always_share_a_key():
     rng = np.random.default_rng(1)
     for size in (6, 7, 9, 13, 25, 60, 61, 200, 1000):
