@@ -325,7 +325,12 @@ def _unconnected_pairs(met: DataFrame, roots: DataFrame, points: DataFrame, perc
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+    """doc_id, n_shingles and component_id of every document; see ``_grouped``."""
+    return _grouped(docs, width, percent).drop("text_key")
+
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, text_key, n_shingles and component_id of every document.
 
     Documents link when their sets of ``width``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100; component_id is the smallest
@@ -336,14 +341,14 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     def describe(batches):
         for row, s, node, new in _texts(batches, width):
-            once = (row.text_key, count_vector(s), parities(s), parities(s, MARKS), group_keys(s, percent)) if new else (None,) * 5
-            yield row.doc_id, len(s), node, *once
+            once = (count_vector(s), parities(s), parities(s, MARKS), group_keys(s, percent)) if new else (None,) * 4
+            yield row.doc_id, len(s), node, row.text_key, *once
 
     columns = "doc_id long, n_shingles long, node long, text_key long, counts array<int>, parities binary, marks binary, keys array<long>"
     names = [column.split()[0] for column in columns.split(", ")]
     described = saved(texts.mapInPandas(lambda batches: _in_blocks(describe(batches), names), columns), "shingle_sets")
     # Equal texts of different tasks are told apart no more.
-    points = described.where("text_key IS NOT NULL").drop("doc_id", "keys").dropDuplicates(["node"])
+    points = described.where("counts IS NOT NULL").drop("doc_id", "keys").dropDuplicates(["node"])
 
     turn = F.pmod("key", F.lit(PIVOT_ORDERS))
     places = described.select("node", F.explode("keys").alias("key"))
@@ -361,7 +366,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return placed.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return placed.join(smallest, "root", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -369,7 +374,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     Rows without doc_id can't be named by a group and stay.
     """
-    groups = near_copy_groups(docs, width, percent)
-    kept_id = free_name(docs, "_kept_id")
-    dropped = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias(kept_id)).distinct(), "near_copies")
-    return docs.join(dropped, F.col("doc_id") == F.col(kept_id), "left_anti")
+    groups = _grouped(docs, width, percent).where("doc_id != component_id")
+    kept_id, key = free_name(docs, "_kept_id"), free_name(docs, "_text_key")
+    # With the text: another text under the same doc_id may have no copy.
+    dropped = saved(groups.select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(key)).distinct(), "near_copies")
+    return docs.join(dropped, (F.col("doc_id") == F.col(kept_id)) & (F.xxhash64("text") == F.col(key)), "left_anti")

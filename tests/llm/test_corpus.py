@@ -99,6 +99,13 @@ def test_near_copies_match_all_pairs(spark, docs, none, width, percent):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_near_copies_go_without_other_texts_of_their_id(spark):
+    base = prose(2, 200)
+    rows = [(1, base), (2, base + " end"), (2, prose(9, 200)), (3, None)]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_crowded_places_compare_only_what_is_not_connected(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "TILE", 10)
     # One place with 900 connected documents, 30 of another group and 5 single ones.
