@@ -1,7 +1,7 @@
 """Corpus jobs over the stored tables, with production settings.
 
-Each takes (spark, tables_dir) and reads documents.parquet, labels.parquet or
-pages.parquet in that folder, whole.
+Each takes (spark, tables_dir) and reads its tables in that folder whole:
+documents, labels, pages, benchmark or embeddings (.parquet).
 """
 
 from __future__ import annotations
@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.llm import exact_copies, html_text, language, line_quality, mixing, near_copies, packing, token_counts, token_files, toxicity
+from adledger.llm import (
+    exact_copies,
+    html_text,
+    language,
+    lexical_search,
+    line_quality,
+    mixing,
+    near_copies,
+    packing,
+    token_counts,
+    token_files,
+    toxicity,
+    web_archive,
+    whitening,
+)
 from adledger.llm.common import documents
 from adledger.session import configure, new_run_dir
 from adledger.sources.tables import read_table
@@ -83,3 +97,20 @@ def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     return line_quality.quality_report(documents(spark, tables_dir))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest in words to each benchmark item: item_id, rank, doc_id, score."""
+    docs = documents(spark, tables_dir)
+    return lexical_search.ranked_documents(read_table(spark, tables_dir, "benchmark"), docs)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 widest whitened components of every embedding."""
+    return whitening.whitened_components(read_table(configure(spark), tables_dir, "embeddings"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every web page as a WARC record and reports on the records read back."""
+    pages = read_table(configure(spark), tables_dir, "pages")
+    return web_archive.archived_pages(pages, new_run_dir(spark, "web_archive"))
