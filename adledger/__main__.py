@@ -4,10 +4,13 @@
       Run a read-only query over the tables in TABLES_DIR and write it as Parquet.
   python -m adledger ingest MESSAGES_DIR STORE_ROOT --batch N
       Ingest one batch of queue deliveries into STORE_ROOT/{history,timeline,quarantine}.
-  python -m adledger stream QUEUE_DIR STORE_ROOT [--once]
+  python -m adledger stream QUEUE_DIR STORE_ROOT --first-batch N [--once]
       Run the dual-write ingest over a folder of delivery files, checkpointed under STORE_ROOT.
-  python -m adledger compact STORE_ROOT
-      Fold the timeline store's batches into a new key-sorted base generation.
+      Its batches count from N, which must be greater than all numbers used before; a
+      restart takes the same N.
+  python -m adledger compact TIMELINE NEW_TIMELINE [--rewritable-from N]
+      Copy the timeline store without hidden versions, in key order.  Batches from N on can
+      still be written again in the copy.
 
 Submit with spark-submit (``--py-files`` with this package zipped) on a
 cluster; the session must name a shared ``spark.checkpoint.dir``.
@@ -44,9 +47,12 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("stream")
     s.add_argument("queue_dir")
     s.add_argument("store_root")
+    s.add_argument("--first-batch", type=int, required=True)
     s.add_argument("--once", action="store_true", help="process what is there, then stop")
     c = sub.add_parser("compact")
-    c.add_argument("store_root")
+    c.add_argument("timeline")
+    c.add_argument("new_timeline")
+    c.add_argument("--rewritable-from", type=int)
     args = parser.parse_args(argv)
 
     spark = configure(build_session())
@@ -64,12 +70,12 @@ def main(argv: list[str] | None = None) -> int:
         )
         report.show()
     elif args.command == "compact":
-        print(stores.compact_store(spark, args.store_root.rstrip("/") + "/timeline"))
+        print(stores.compact_store(spark, args.timeline.rstrip("/"), args.new_timeline.rstrip("/"), args.rewritable_from))
     else:
         root = args.store_root.rstrip("/")
         source = stream_ingest.read_event_stream(spark, args.queue_dir)
         query = stream_ingest.start_dual_write(
-            source, root, f"{root}/history", f"{root}/timeline", available_now=args.once
+            source, root, f"{root}/history", f"{root}/timeline", args.first_batch, available_now=args.once
         )
         query.awaitTermination()
     return 0

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adledger import schemas as S
 from adledger.functions import cells as C
 from adledger.functions import keys, time
 from adledger.operators import ingest
-from adledger.plans import commits, stores
+from adledger.plans import batches, stores
 
 # Columns of the staged decode: everything the sinks need, the payload only
 # on rejected rows.
@@ -41,7 +41,7 @@ def stage_decoded(messages: DataFrame, staging_root: str) -> DataFrame:
     staged = decoded.select(
         *_STAGED, F.when(F.col("stage").isNotNull(), F.col("payload")).alias("payload")
     )
-    path = f"{staging_root}/run={commits.new_run_id()}"
+    path = f"{staging_root}/run={batches.new_run_id()}"
     staged.write.mode("errorifexists").parquet(path)
     return messages.sparkSession.read.parquet(path)
 
@@ -72,46 +72,40 @@ def ingest_batch(
     """The dual-path ingest over one batch of deliveries.
 
     Parses once (staged), appends history rows, upserts keyable events as
-    timeline batch ``batch`` and quarantines rejects.  Every sink overwrites
-    only its own batch partition, so re-running a batch changes nothing.
-    Returns what each sink received, counted from the written outputs, so the
-    report costs no further shuffle.
+    timeline batch ``batch`` and quarantines rejects.  Ingesting a batch again
+    replaces its rows in every sink, so it changes nothing.  Returns what each
+    sink received, counted from the written outputs.
     """
     spark = messages.sparkSession
     staged = stage_decoded(messages, staging_path)
-    tag = f"batch-{batch:012d}"
-    history = stores.write_history(ingest.history_rows(ingest.parse_events(staged)), history_path, tag)
+    history = stores.write_history(ingest.history_rows(ingest.parse_events(staged)), history_path, batch)
     versions = stores.write_timeline_batch(timeline_versions(staged), store_path, batch)
-    rejects = stores.write_quarantine(ingest.rejected_events(staged), quarantine_path, tag)
+    rejects = stores.write_quarantine(ingest.rejected_events(staged), quarantine_path, batch)
     counts = staged.agg(F.count(F.when(F.col("keyable"), 1)).alias("versions")).first()
     written = {
-        "history": spark.read.parquet(history).count(),
-        "rejects": spark.read.parquet(rejects).count(),
+        "history": batches.read_run(spark, history).count(),
+        "rejects": batches.read_run(spark, rejects).count(),
         "timeline_versions": counts["versions"],
         # Three cells per key in the written batch.
-        "timeline_keys": spark.read.parquet(versions).count() // len(S.CELL_QUALIFIERS),
+        "timeline_keys": batches.read_run(spark, versions).count() // len(S.CELL_QUALIFIERS),
     }
     return spark.createDataFrame(list(written.items()), "sink string, rows bigint")
 
 
-def append_history(rows: DataFrame, history_path: str, ingest_batch: str) -> DataFrame:
+def append_history(rows: DataFrame, history_path: str, batch: int) -> DataFrame:
     """Append history rows to the table at ``history_path`` (created if absent)."""
-    stores.write_history(rows, history_path, ingest_batch)
+    stores.write_history(rows, history_path, batch)
     return stores.read_history(rows.sparkSession, history_path)
 
 
 def history_by_day_write(history: DataFrame, out_path: str) -> DataFrame:
     """Rewrite history partitioned by UTC event date (null date: its own partition).
 
-    One job writes a fresh run folder partitioned by date; then one commit
-    record per written date makes it that date's current content.  A re-run
-    thus replaces the dates it writes and leaves the others, and nothing is
-    deleted.  Returns the table read back (filters on event_date prune files).
+    One job writes every date's rows under a new ``run``, and a read takes each
+    date's newest run.  A rerun thus replaces the dates it writes and leaves the
+    others, and nothing is deleted.  Returns the table read back.
     """
-    spark = history.sparkSession
-    run = commits.new_run_id()
-    run_dir = f"{out_path}/run={run}"
-    dated = history.select(*S.HISTORY_COLUMNS, time.utc_date("event_timestamp").alias("event_date"))
+    dated = history.select(*S.HISTORY_COLUMNS, time.utc_date("event_timestamp").alias("event_date"), F.lit(batches.new_run_id()).alias("run"))
     # Range partitioning on (date, time, row hash) spreads a busy date (and
     # the null-date rows) over several tasks while each task still writes
     # only one or two date folders; the hash is deterministic, so a retried
@@ -119,18 +113,24 @@ def history_by_day_write(history: DataFrame, out_path: str) -> DataFrame:
     spread_key = F.xxhash64(*S.HISTORY_COLUMNS)
     (
         dated.repartitionByRange("event_date", "event_timestamp", spread_key)
-        .write.mode("errorifexists")
-        .partitionBy("event_date")
-        .parquet(run_dir)
+        .write.mode("append")
+        .partitionBy("event_date", "run")
+        .parquet(out_path)
     )
-    folders = sorted({f.split(run_dir + "/", 1)[1].split("/", 1)[0] for f in spark.read.parquet(run_dir).inputFiles()})
-    commits.record(spark, out_path, [(folder, f"{run_dir}/{folder}") for folder in folders], run)
-    return read_history_by_day(spark, out_path)
+    return read_history_by_day(history.sparkSession, out_path)
 
 
 def read_history_by_day(spark: SparkSession, path: str) -> DataFrame:
-    df = commits.read_committed(spark, path, stores.HISTORY_DDL + ", event_date date")
-    return df.select(*S.HISTORY_COLUMNS, "event_date")
+    """The newest rows of every date; a filter on event_date reads only its folders."""
+    rows = spark.read.schema(stores.HISTORY_DDL + ", event_date date, run string").parquet(path)
+    runs = rows.groupBy("event_date", "run").agg(F.lit(1))
+    newest = F.max("run").over(Window.partitionBy("event_date"))
+    # Only replaced runs are listed; usually there are none.
+    replaced = runs.withColumn("newest", newest).where("run < newest").select(F.date_format("event_date", "yyyy-MM-dd").alias("d"), "run").collect()
+    if replaced:
+        place = F.concat(F.coalesce(F.col("event_date").cast("string"), F.lit("")), F.lit("/"), "run")
+        rows = rows.where(~place.isin([f"{r.d or ''}/{r.run}" for r in replaced]))
+    return rows.drop("run")
 
 
 REBUILD_ORDER = "struct(event_timestamp, event_type, product_id, revenue)"
@@ -210,13 +210,17 @@ def apply_hourly_batches(
         ),
         F.col("written_at").alias("cell_ts"),
     )
-    staging = f"{staging_path}/run={commits.new_run_id()}"
-    staged_versions.write.mode("errorifexists").partitionBy("b").parquet(staging)
+    staging = f"{staging_path}/run={batches.new_run_id()}"
+    staged_versions.repartitionByRange("b", "row_key").sortWithinPartitions("b", "row_key").write.mode("errorifexists").partitionBy("b").parquet(staging)
     staged = spark.read.schema(staged_versions.schema).parquet(staging)
     # One row per publish hour that has deliveries; empty hours cost nothing.
     hours = sorted(r.b for r in staged.select("b").distinct().collect())
+    if hours:
+        batches.check_numbers(spark, store_path, first_store_batch, first_store_batch + hours[-1], stores.JOB)
     for b in hours:
-        stores.write_timeline_batch(staged.where(F.col("b") == b), store_path, first_store_batch + b)
+        # The staged rows of an hour lie in one partition, sorted by key.
+        versions = staged.where(F.col("b") == b).select(*S.CELL_COLUMNS)
+        batches.write_run(versions, store_path, first_store_batch + b, stores.JOB)
     return len(hours)
 
 

@@ -1,14 +1,12 @@
-"""Table layouts written by the jobs.
+"""The tables that the ingest writes.
 
-history     Parquet, the fixed five-column schema, sliced by ``ingest_batch``.
-timeline    Parquet cell versions (row_key, family, qualifier, value, cell_ts)
-            sliced by ``batch``.  A later batch hides earlier versions of the
-            same cell on read; nothing is deleted on upsert.
-quarantine  Rejected deliveries with stage and reason, sliced by ``ingest_batch``.
+history     The fixed five-column schema.
+timeline    Cell versions (row_key, family, qualifier, value, cell_ts).  A later
+            batch hides earlier versions of the same cell on read.
+quarantine  Rejected deliveries with stage and reason.
 
-Every slice is written through ``adledger.plans.commits``: a re-run or a
-replayed micro-batch supersedes its slice instead of duplicating it, every
-other slice stays untouched, and nothing is ever deleted.
+All are made of numbered batches (``adledger.plans.batches``): writing a batch
+again replaces it, every other batch stays, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -17,98 +15,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger import schemas as S
-from adledger.plans import commits
 from adledger.operators import timeline as timeline_ops
+from adledger.plans import batches
 
-
-def write_slice(df: DataFrame, path: str, column: str, value) -> str:
-    """Write ``df`` as slice ``column=value`` of the table at ``path``, superseding any earlier run."""
-    return commits.commit_slice(df, path, column, value)
-
-
-def write_history(rows: DataFrame, history_path: str, ingest_batch: str) -> str:
-    """Write history rows as batch ``ingest_batch``, replacing only that batch."""
-    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.HISTORY_SCHEMA.fields])
-    return write_slice(typed, history_path, "ingest_batch", ingest_batch)
-
+# The writer of batches that come from jobs, not streams.
+JOB = "job"
 
 HISTORY_DDL = "user_id string, event_type string, product_id string, event_timestamp timestamp, revenue double"
 CELL_DDL = "row_key string, family string, qualifier string, value string, cell_ts timestamp"
 REJECT_DDL = "message_id string, publish_time timestamp, payload binary, stage string, reason string"
 
 
-def _committed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    df = commits.read_committed(spark, path, ddl)
-    return df if df is not None else spark.createDataFrame([], ddl)
+def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    rows = batches.read_batches(spark, path, ddl)
+    return rows if rows is not None else spark.createDataFrame([], ddl + ", writer string, batch bigint")
+
+
+def write_history(rows: DataFrame, history_path: str, batch: int, writer: str = JOB) -> str:
+    """Write history rows as one batch, replacing only that batch."""
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.HISTORY_SCHEMA.fields])
+    return batches.write_batch(typed, history_path, batch, writer)
 
 
 def read_history(spark: SparkSession, history_path: str, with_batch: bool = False) -> DataFrame:
-    df = _committed(spark, history_path, HISTORY_DDL + ", ingest_batch string")
-    return df if with_batch else df.select(*S.HISTORY_COLUMNS)
+    rows = _read(spark, history_path, HISTORY_DDL)
+    return rows if with_batch else rows.select(*S.HISTORY_COLUMNS)
 
 
-def write_timeline_batch(versions: DataFrame, store_path: str, batch: int) -> str:
-    """Write cell versions as ``batch``; each file is sorted by row key."""
-    cells = versions.select(*S.CELL_COLUMNS)
-    return write_slice(cells.sortWithinPartitions("row_key"), store_path, "batch", int(batch))
+def write_timeline_batch(versions: DataFrame, store_path: str, batch: int, writer: str = JOB) -> str:
+    """Write cell versions as one batch; each file is sorted by row key."""
+    return batches.write_batch(versions.select(*S.CELL_COLUMNS).sortWithinPartitions("row_key"), store_path, batch, writer)
 
 
 def read_timeline_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """All live cell versions with their batch.
+    """All cell versions with their batch, hidden ones included."""
+    return _read(spark, store_path, CELL_DDL).select(*S.CELL_COLUMNS, "batch")
+
 
-    A store may have a compacted base generation (committed as slice
-    ``base``).  Then the base is read with every batch run that it did not
-    fold in, whatever the batch's number.  A folded batch that was written
-    again replaces its rows in the base.
+def _newest_cells(versions: DataFrame) -> DataFrame:
+    """Each cell's newest version (greatest batch, then cell_ts), in key order.
+
+    Range partitioning gives every file a key range of its own, so Parquet
+    statistics serve key lookups.
     """
-    paths = commits.committed_paths(spark, store_path)
-    base = paths.pop(BASE_SLICE, None)
-    folded = {s.removeprefix(FOLDED): paths.pop(s) for s in list(paths) if s.startswith(FOLDED)}
-    live = [p for slice_, p in paths.items() if folded.get(slice_) != p]
-    rewritten = [int(s.split("=", 1)[1]) for s, p in paths.items() if folded.get(s, p) != p]
-    parts = []
-    if live:
-        parts.append(
-            spark.read.option("basePath", store_path).schema(CELL_DDL + ", batch bigint, run string").parquet(*sorted(live)).drop("run")
-        )
-    if base:
-        parts.append(spark.read.schema(CELL_DDL + ", batch bigint").parquet(base).where(~F.col("batch").isin(rewritten)))
-    if not parts:
-        return spark.createDataFrame([], CELL_DDL + ", batch bigint")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-BASE_SLICE = "base"
-# Log records that name the batch runs a base generation has taken in.
-FOLDED = "folded/"
-
-
-def compact_store(spark: SparkSession, store_path: str) -> str:
-    """Fold every live version into a new key-sorted base generation and commit it.
-
-    Each cell keeps its newest version (greatest batch, then cell_ts) and its
-    batch number.  Range partitioning gives every file a disjoint key range
-    and sorted contents, so Parquet statistics serve key lookups.  Readers
-    switch to the base only when its commit record exists, i.e. once it is
-    complete; batches committed meanwhile stay live on top of it, and nothing
-    is deleted.  Returns the base path.
+    latest = versions.groupBy("row_key", "family", "qualifier").agg(
+        F.max_by(F.struct("value", "cell_ts"), F.struct("batch", "cell_ts")).alias("v")
+    )
+    cells = latest.select("row_key", "family", "qualifier", "v.value", "v.cell_ts")
+    return cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
+
+
+def compact_store(spark: SparkSession, store_path: str, new_path: str, rewritable_from: int | None = None) -> str:
+    """Copy the store to ``new_path`` without the versions that later batches hide.
+
+    The old store stays complete.  Readers and writers move to the new one when
+    this has returned.  A batch that may be written again needs the versions that
+    it hides, so batches from ``rewritable_from`` on are copied whole; writing an
+    earlier one to the new store raises an error.  Returns the compacted batch's folder.
     """
-    paths = commits.committed_paths(spark, store_path)
-    batches = [(FOLDED + s, p) for s, p in paths.items() if s != BASE_SLICE and not s.startswith(FOLDED)]
-    live = read_timeline_store(spark, store_path)
-    if live.isEmpty():
-        raise ValueError(f"nothing to compact in {store_path}")
-    latest = live.groupBy("row_key", "family", "qualifier").agg(
-        F.max_by(F.struct("value", "cell_ts", "batch"), F.struct("batch", "cell_ts")).alias("v")
-    ).select("row_key", "family", "qualifier", "v.value", "v.cell_ts", "v.batch")
-    run = commits.new_run_id()
-    path = f"{store_path}/{BASE_SLICE}/run={run}"
-    latest.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("errorifexists").parquet(path)
-    commits.record(spark, store_path, [(BASE_SLICE, path), *batches], run)
-    return path
+    return batches.fold_batches(spark, store_path, new_path, _newest_cells, rewritable_from)
 
 
 def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:
@@ -116,12 +81,12 @@ def current_timeline(spark: SparkSession, store_path: str) -> DataFrame:
     return timeline_ops.resolve_store(read_timeline_store(spark, store_path))
 
 
-def write_quarantine(rejects: DataFrame, quarantine_path: str, ingest_batch: str) -> str:
-    return write_slice(rejects.select(*S.REJECT_COLUMNS), quarantine_path, "ingest_batch", ingest_batch)
+def write_quarantine(rejects: DataFrame, quarantine_path: str, batch: int, writer: str = JOB) -> str:
+    return batches.write_batch(rejects.select(*S.REJECT_COLUMNS), quarantine_path, batch, writer)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return _committed(spark, quarantine_path, REJECT_DDL + ", ingest_batch string").select(*S.REJECT_COLUMNS)
+    return _read(spark, quarantine_path, REJECT_DDL).select(*S.REJECT_COLUMNS)
 
 
 def rows_as_versions(rows: DataFrame, cell_ts: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adledger.operators import profiles
-from adledger.plans import commits, stores
-from adledger.streaming.ingest import epoch_tag
+from adledger.plans import batches
+from adledger.streaming.ingest import stream_writer
 
 
 def write_profiles(profile_rows: DataFrame, path: str) -> DataFrame:
@@ -34,16 +34,17 @@ def answer_batch(requests: DataFrame, profile_table: DataFrame) -> DataFrame:
 def start_answering(
     requests: DataFrame, profile_table: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Answer each micro-batch and commit its answers as one epoch slice.
+    """Answer each micro-batch and write its answers as one batch.
 
-    A replayed micro-batch supersedes its earlier answers, so every request
+    A replayed micro-batch replaces its earlier answers, so every request
     is answered exactly once across stops and restarts.
     """
 
     def run(batch: DataFrame, epoch_id: int) -> None:
+        writer = stream_writer(batch)
         batch = batch.persist()
         try:
-            stores.write_slice(answer_batch(batch, profile_table), out_path, "epoch", epoch_tag(epoch_id))
+            batches.write_batch(answer_batch(batch, profile_table), out_path, epoch_id, writer)
         finally:
             batch.unpersist()
 
@@ -53,4 +54,4 @@ def start_answering(
 
 
 def read_answers(spark: SparkSession, out_path: str) -> DataFrame:
-    return commits.read_committed(spark, out_path).drop("epoch")
+    return batches.read_batches(spark, out_path).drop("batch", "writer")

@@ -1,149 +1,208 @@
-"""Stores: re-runs supersede instead of duplicating, crashed writes stay invisible, nothing is deleted."""
+"""Tables made of batches: writing again, compacting and breaking off in any order loses nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
 import glob
-import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
 from adledger import schemas as S
-from adledger.plans import commits, jobs, stores
+from adledger.plans import batches, jobs, stores
 from adledger.sources import tables
+from adledger.streaming import ingest as stream_ingest
+from adledger.streaming import monitors
 
 
 def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_ingest_rerun_changes_nothing(spark, sf_dir):
-    root = tempfile.mkdtemp(prefix="adledger-store-")
-    paths = [f"{root}/history", f"{root}/timeline", f"{root}/quarantine", f"{root}/staging"]
-    messages = tables.messages(spark, sf_dir)
-    first = bag(jobs.ingest_batch(messages, *paths, batch=1))
-    snapshot = (
-        bag(stores.read_history(spark, paths[0])),
-        bag(stores.current_timeline(spark, paths[1])),
-        bag(stores.read_quarantine(spark, paths[2])),
-    )
-    second = bag(jobs.ingest_batch(messages, *paths, batch=1))
-    assert first == second
-    assert snapshot == (
-        bag(stores.read_history(spark, paths[0])),
-        bag(stores.current_timeline(spark, paths[1])),
-        bag(stores.read_quarantine(spark, paths[2])),
-    )
-    # Both runs' files are still there; the log decides which one is read.
-    assert len(glob.glob(f"{paths[0]}/ingest_batch=*/run=*")) == 2
-
-
-def test_uncommitted_write_is_invisible(spark):
-    root = tempfile.mkdtemp(prefix="adledger-store-")
-    rows = spark.createDataFrame([("u1", "click", "PROD-A", None, 0.5)], S.HISTORY_SCHEMA)
-    stores.write_history(rows, root, "b1")
-    # A run that wrote its files but died before its commit record.
-    rows.union(rows).write.parquet(f"{root}/ingest_batch=b1/run=crashed")
-    assert stores.read_history(spark, root).count() == 1
-    assert os.path.isdir(f"{root}/ingest_batch=b1/run=crashed")
-
-
-def test_later_commit_wins_per_slice(spark):
-    root = tempfile.mkdtemp(prefix="adledger-store-")
-    one = spark.createDataFrame([("k#1", "event_data", "event_type", "click", None)], S.CELL_SCHEMA)
-    two = spark.createDataFrame([("k#1", "event_data", "event_type", "view", None)], S.CELL_SCHEMA)
-    stores.write_timeline_batch(one, root, 0)
-    stores.write_timeline_batch(two, root, 0)
-    stores.write_timeline_batch(one, root, 1)
-    got = sorted((r.batch, r.value) for r in stores.read_timeline_store(spark, root).collect())
-    assert got == [(0, "view"), (1, "click")]
-    assert set(commits.committed_paths(spark, root)) == {"batch=0", "batch=1"}
-
-
-def test_compaction_keeps_reads_and_later_batches(spark, sf_dir):
-    root = tempfile.mkdtemp(prefix="adledger-store-")
+@pytest.fixture
+def root():
+    return tempfile.mkdtemp(prefix="adledger-store-")
+
+
+def cells(spark, **values):
+    """One event_type cell for each key."""
+    return spark.createDataFrame([(key, "event_data", "event_type", value, None) for key, value in values.items()], S.CELL_SCHEMA)
+
+
+def current(spark, path):
+    return {r.row_key: r.event_type for r in stores.current_timeline(spark, path).collect()}
+
+
+# A payload made up for these tests.
+PAYLOAD = '{{"user_id": "user_{0}", "event_type": "{1}", "event_timestamp": {2}}}'
+
+
+def messages(spark, *events):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(str(i), at, bytearray(PAYLOAD.format(*e).encode())) for i, e in enumerate(events)], S.MESSAGE_SCHEMA)
+
+
+def test_ingest_rerun_changes_nothing(spark, sf_dir, root):
+    paths = [f"{root}/history", f"{root}/timeline", f"{root}/quarantine"]
+    deliveries = tables.messages(spark, sf_dir)
+
+    def state():
+        return (
+            bag(stores.read_history(spark, paths[0])),
+            bag(stores.current_timeline(spark, paths[1])),
+            bag(stores.read_quarantine(spark, paths[2])),
+        )
+
+    first = bag(jobs.ingest_batch(deliveries, *paths, f"{root}/staging", batch=1))
+    before = state()
+    assert bag(jobs.ingest_batch(deliveries, *paths, f"{root}/staging", batch=1)) == first
+    assert state() == before
+    # Both runs' files are still there.
+    assert len(glob.glob(f"{paths[0]}/writer=job/batch=1/run=*")) == 2
+
+
+def test_a_batch_written_again_without_rows_is_empty(spark, root):
+    stores.write_timeline_batch(cells(spark, a="click", b="click"), root, 1)
+    stores.write_timeline_batch(cells(spark, a="view"), root, 2)
+    assert current(spark, root) == {"a": "view", "b": "click"}
+    stores.write_timeline_batch(cells(spark), root, 2)
+    assert current(spark, root) == {"a": "click", "b": "click"}
+    stores.write_timeline_batch(cells(spark), root, 1)
+    assert current(spark, root) == {}
+
+
+def test_broken_off_runs_are_not_read(spark, root):
+    path = stores.write_timeline_batch(cells(spark, a="click"), root, 1)
+    # Rows that a later attempt left behind before its end.
+    for batch in (1, 2):
+        batches.read_run(spark, path).selectExpr("*", f"false AS {batches.END}").write.parquet(f"{root}/writer=job/batch={batch}/run=9")
+    assert stores.read_timeline_store(spark, root).count() == 1
+    stores.write_timeline_batch(cells(spark, b="click"), root, 2)
+    assert current(spark, root) == {"a": "click", "b": "click"}
+
+
+def test_a_value_returns_when_the_batch_that_hid_it_is_written_again(spark, root):
+    stores.write_timeline_batch(cells(spark, a="old", b="old"), f"{root}/store", 1)
+    stores.write_timeline_batch(cells(spark, a="new"), f"{root}/store", 2)
+    stores.compact_store(spark, f"{root}/store", f"{root}/compact", rewritable_from=2)
+    for store in (f"{root}/store", f"{root}/compact"):
+        assert current(spark, store) == {"a": "new", "b": "old"}
+        stores.write_timeline_batch(cells(spark, c="new"), store, 2)
+        assert current(spark, store) == {"a": "old", "b": "old", "c": "new"}
+
+
+def test_compaction_keeps_reads_and_refuses_folded_batches(spark, sf_dir, root):
     snapshot = tables.timeline_snapshot(spark, sf_dir)
-    stores.write_timeline_batch(snapshot, root, 0)
-    before = bag(stores.current_timeline(spark, root))
-    base = stores.compact_store(spark, root)
-    assert bag(stores.current_timeline(spark, root)) == before
-    # The base holds exactly one version per cell and replaces batch 0 on read.
-    assert spark.read.parquet(base).count() == snapshot.select("row_key", "family", "qualifier").distinct().count()
-    assert stores.read_timeline_store(spark, root).count() == spark.read.parquet(base).count()
-    # A batch committed after the compaction stays live on top of the base.
-    key = snapshot.select("row_key").first().row_key
-    newer = spark.createDataFrame([(key, "event_data", "event_type", "rewrite", None)], S.CELL_SCHEMA)
-    stores.write_timeline_batch(newer, root, 1)
-    rows = {r.row_key: r for r in stores.current_timeline(spark, root).collect()}
-    assert rows[key].event_type == "rewrite" and rows[key].batch == 1
-
-
-def test_folding_monitor_partials_keeps_results(spark):
-    from adledger.streaming import monitors
-    from adledger.streaming.ingest import epoch_tag
-
-    root = tempfile.mkdtemp(prefix="adledger-store-") + "/partials"
+    store, new = f"{root}/store", f"{root}/compact"
+    stores.write_timeline_batch(snapshot, store, 0)
+    stores.write_timeline_batch(cells(spark, a="click"), store, 20260301)
+    before = bag(stores.current_timeline(spark, store).drop("batch"))
+    folder = stores.compact_store(spark, store, new)
+    assert bag(stores.current_timeline(spark, new).drop("batch")) == before
+    assert stores.read_timeline_store(spark, new).count() == snapshot.select("row_key", "family", "qualifier").distinct().count() + 1
+    # Every file is in key order, and files have key ranges of their own.
+    ranges = []
+    for name in sorted(glob.glob(f"{folder}/*.parquet")):
+        keys = [r.row_key for r in batches.read_run(spark, name).collect()]
+        assert keys == sorted(keys)
+        ranges += [(keys[0], keys[-1])] if keys else []
+    assert all(last < first for (_, last), (first, _) in zip(sorted(ranges), sorted(ranges)[1:]))
+    for batch in (0, 1, 20260301):
+        with pytest.raises(ValueError, match="folded"):
+            stores.write_timeline_batch(cells(spark, a="late"), new, batch)
+    stores.write_timeline_batch(cells(spark, a="later"), new, 20260302)
+    assert current(spark, new)["a"] == "later"
+    with pytest.raises(ValueError, match="nothing to fold"):
+        stores.compact_store(spark, f"{root}/none", f"{root}/other")
+
+
+def drain(query):
+    query.awaitTermination()
+
+
+def test_a_stream_takes_no_number_of_another_writer(spark, root):
+    paths = [f"{root}/history", f"{root}/timeline"]
+    jobs.ingest_batch(messages(spark, (1, "click", 1)), *paths, f"{root}/quarantine", f"{root}/staging", batch=1)
+    messages(spark, (1, "view", 1)).write.parquet(f"{root}/queue")
+
+    def start(first_batch, at):
+        source = stream_ingest.read_event_stream(spark, f"{root}/queue")
+        drain(stream_ingest.start_dual_write(source, at, *paths, first_batch))
+
+    with pytest.raises(StreamingQueryException, match="was written by job"):
+        start(1, f"{root}/first")
+    assert set(current(spark, paths[1]).values()) == {"click"}
+    start(2, root)
+    assert set(current(spark, paths[1]).values()) == {"view"}
+    # A new checkpoint would begin at 2 again.
+    with pytest.raises(StreamingQueryException, match="needs a number of its own"):
+        start(2, f"{root}/new")
+    assert stores.read_history(spark, paths[0]).count() == 2
+
+
+def test_rewriting_keeps_batches_and_writers(spark, root):
+    stores.write_history(spark.createDataFrame([("u1", "click", "P", None, 0.5), ("u2", "click", "P", None, 0.5)], S.HISTORY_SCHEMA), root, 1)
+    stores.write_history(spark.createDataFrame([("u1", "view", "P", None, 0.0)], S.HISTORY_SCHEMA), root, 2, "stream")
+    batches.rewrite_batches(spark, root, f"{root}-new", lambda rows: rows.where("user_id <> 'u1'"))
+    kept = {(r.user_id, r.batch, r.writer) for r in stores.read_history(spark, f"{root}-new", with_batch=True).collect()}
+    assert kept == {("u2", 1, "job")}
+    assert stores.read_history(spark, root).count() == 3
+    # Batch 2 is empty now, but its number is still taken.
+    with pytest.raises(ValueError, match="stream"):
+        stores.write_history(stores.read_history(spark, root), f"{root}-new", 2)
+    batches.rewrite_batches(spark, root, root, lambda rows: rows.where("user_id <> 'u1'"))
+    assert [r.user_id for r in stores.read_history(spark, root).collect()] == ["u2"]
+
+
+def test_history_by_day_rerun_replaces_its_dates(spark, root):
+    day = dt.datetime(2026, 3, 1, 12)
+    both = spark.createDataFrame([("u1", "click", "P", day, 0.5), ("u2", "click", "P", None, 0.5), ("u2", "click", "P", None, 0.5)], S.HISTORY_SCHEMA)
+    first = bag(jobs.history_by_day_write(both, root))
+    assert bag(jobs.history_by_day_write(both, root)) == first and sum(first.values()) == 3
+    jobs.history_by_day_write(both.where("event_timestamp IS NULL").limit(1), root)
+    read = jobs.read_history_by_day(spark, root)
+    assert Counter(r.event_date for r in read.collect()) == {day.date(): 1, None: 1}
+    assert read.where("event_date = DATE'2026-03-01'").count() == 1
+
+
+def test_folding_monitor_partials_keeps_results(spark, root):
     schema = "minute timestamp, event_type string, deliveries bigint, revenue double"
-    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    t0 = dt.datetime(2026, 3, 1)
     for epoch, (kind, n, rev) in enumerate([("click", 2, 1.5), ("click", 3, None), ("impression", 5, 0.0)]):
-        part = spark.createDataFrame([(t0, kind, n, rev)], schema)
-        stores.write_slice(part, root, "epoch", epoch_tag(epoch))
-    before = bag(monitors.event_counts_per_minute(spark, root))
-    naive = t0.replace(tzinfo=None)  # collected timestamps are naive UTC
-    assert before == Counter({(naive, "click", 5, 1.5): 1, (naive, "impression", 5, 0.0): 1})
-    monitors.fold_event_counts(spark, root)
-    assert bag(monitors.event_counts_per_minute(spark, root)) == before
-    # An epoch committed after the fold still counts, and a second fold keeps it.
-    stores.write_slice(spark.createDataFrame([(t0, "click", 1, 0.25)], schema), root, "epoch", epoch_tag(3))
-    after = Counter({(naive, "click", 6, 1.75): 1, (naive, "impression", 5, 0.0): 1})
-    assert bag(monitors.event_counts_per_minute(spark, root)) == after
-    monitors.fold_event_counts(spark, root)
-    assert bag(monitors.event_counts_per_minute(spark, root)) == after
-
-
-def test_folding_sketch_partials_keeps_estimates(spark, sf_dir):
-    from adledger.streaming import monitors
-    from adledger.streaming.ingest import epoch_tag
-
-    root = tempfile.mkdtemp(prefix="adledger-store-") + "/partials"
-    messages = tables.messages(spark, sf_dir)
-    halves = messages.randomSplit([0.5, 0.5], seed=5)
-    for epoch, half in enumerate(halves):
-        stores.write_slice(monitors.hour_partials(half), root, "epoch", epoch_tag(epoch))
-    before = bag(monitors.active_users_per_hour(spark, root))
-    monitors.fold_active_users(spark, root)
-    assert bag(monitors.active_users_per_hour(spark, root)) == before
-
-
-def test_compaction_loses_no_batch_whatever_its_number(spark):
-    root = tempfile.mkdtemp(prefix="adledger-store-")
-
-    def cells(key, value):
-        return spark.createDataFrame([(key, "event_data", "event_type", value, None)], S.CELL_SCHEMA)
-
-    def live():
-        return sorted((r.row_key, r.batch, r.value) for r in stores.read_timeline_store(spark, root).collect())
-
-    stores.write_timeline_batch(cells("a#1", "click"), root, 20260301)
-    stores.compact_store(spark, root)
-    stores.write_timeline_batch(cells("b#1", "view"), root, 1)
-    assert live() == [("a#1", 20260301, "click"), ("b#1", 1, "view")]
-    # A folded batch written again replaces its rows in the base.
-    stores.write_timeline_batch(cells("a#1", "impression"), root, 20260301)
-    assert live() == [("a#1", 20260301, "impression"), ("b#1", 1, "view")]
-    stores.compact_store(spark, root)
-    assert live() == [("a#1", 20260301, "impression"), ("b#1", 1, "view")]
-
-
-def test_hours_without_deliveries_write_no_batch(spark):
-    root = tempfile.mkdtemp(prefix="adledger-store-")
-
-    def message(name, year):
-        # A payload made up for this test.
-        payload = b'{"user_id": "user_1", "event_type": "click", "event_timestamp": %d}' % year
-        return name, dt.datetime(year, 3, 1, tzinfo=dt.timezone.utc), bytearray(payload)
-
-    messages = spark.createDataFrame([message("1", 2006), message("2", 2026)], S.MESSAGE_SCHEMA)
-    assert jobs.apply_hourly_batches(messages, f"{root}/timeline", f"{root}/staging") == 2
+        batches.write_batch(spark.createDataFrame([(t0, kind, n, rev)], schema), f"{root}/a", epoch, "stream")
+    before = bag(monitors.event_counts_per_minute(spark, f"{root}/a"))
+    assert before == Counter({(t0, "click", 5, 1.5): 1, (t0, "impression", 5, 0.0): 1})
+    monitors.fold_event_counts(spark, f"{root}/a", f"{root}/b")
+    assert bag(monitors.event_counts_per_minute(spark, f"{root}/b")) == before
+    # The next micro-batch counts on top of the folded table, and a second fold keeps it.
+    batches.write_batch(spark.createDataFrame([(t0, "click", 1, 0.25)], schema), f"{root}/b", 3, "stream")
+    after = Counter({(t0, "click", 6, 1.75): 1, (t0, "impression", 5, 0.0): 1})
+    assert bag(monitors.event_counts_per_minute(spark, f"{root}/b")) == after
+    monitors.fold_event_counts(spark, f"{root}/b", f"{root}/c")
+    assert bag(monitors.event_counts_per_minute(spark, f"{root}/c")) == after
+
+
+def test_folding_other_partials_keeps_results(spark, sf_dir, root):
+    halves = tables.messages(spark, sf_dir).randomSplit([0.5, 0.5], seed=5)
+    kinds = [
+        (monitors.hour_partials, monitors.active_users_per_hour, monitors.fold_active_users),
+        (monitors.latest_partials, monitors.latest_event_per_user, monitors.fold_latest_events),
+    ]
+    for number, (partial, read, fold) in enumerate(kinds):
+        old, new = f"{root}/{number}", f"{root}/{number}-new"
+        for epoch, half in enumerate(halves):
+            batches.write_batch(partial(half), old, epoch, "stream")
+        before = bag(read(spark, old))
+        fold(spark, old, new)
+        assert bag(read(spark, new)) == before
+
+
+def test_hours_without_deliveries_write_no_batch(spark, root):
+    # Twenty years lie between the two messages.
+    rows = messages(spark, (1, "click", 1), (1, "click", 2)).withColumn("publish_time", F.expr("make_timestamp(2006 + 20 * message_id, 3, 1, 0, 0, 0)"))
+    assert jobs.apply_hourly_batches(rows, f"{root}/timeline", f"{root}/staging") == 2
     assert stores.current_timeline(spark, f"{root}/timeline").count() == 2
-    assert jobs.apply_hourly_batches(messages.limit(0), f"{root}/none", f"{root}/staging") == 0
+    assert jobs.apply_hourly_batches(rows.limit(0), f"{root}/none", f"{root}/staging") == 0
