@@ -3,8 +3,10 @@
 A payload is accepted when it is valid UTF-8, exactly one JSON value with
 only JSON whitespace around it (no byte-order mark, NaN, Infinity or single
 quotes), an object, and its ``event_timestamp`` and ``revenue`` are each
-missing, null or a JSON number.  Everything is decided with one VARIANT parse
-per payload plus two cheap structural scans; no Python runs per row.
+missing, null or a JSON number.  A VARIANT parse and two cheap structural scans
+decide that.  The fields of accepted payloads then come from one parse with a
+fixed schema, which keeps the digits of long numbers, the order of nested keys and
+the sign of -0.0.  No Python runs per row.
 """
 
 from __future__ import annotations
@@ -16,10 +18,13 @@ from adledger import schemas as S
 
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
+_EVENT = "event_id string, user_id string, event_type string, product_id string, event_timestamp double, revenue double"
+
 # Names of the helper columns added by ``decode_payloads``.
 TEXT = "_text"
 DOC = "_doc"
 FIELDS = "_fields"
+EVENT = "_event"
 
 
 def _type_of(field: str) -> Column:
@@ -75,24 +80,12 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
         .when(~(ts_ok & rev_ok), F.lit(S.REASON_SCHEMA))
     )
     doc = doc.withColumn("reason", reason)
-    # The parsed document is kept only for accepted payloads.
-    doc = doc.withColumn(DOC, F.when(F.col("reason").isNull(), F.col(DOC)))
-
-    def text_field(name: str) -> Column:
-        return F.expr(f"variant_get({DOC}, '$.{name}', 'string')").alias(name)
-
-    def number_field(name: str) -> Column:
-        return F.expr(f"try_variant_get({DOC}, '$.{name}', 'double')").alias(name)
+    doc = doc.withColumn(EVENT, F.when(F.col("reason").isNull(), F.from_json(TEXT, _EVENT)))
 
     record = F.struct(
         F.when(F.col("reason").isNotNull(), F.lit(S.STAGE_PARSE)).alias("stage"),
         F.col("reason").alias("reason"),
-        text_field("event_id"),
-        text_field("user_id"),
-        text_field("event_type"),
-        text_field("product_id"),
-        number_field("event_timestamp"),
-        number_field("revenue"),
+        *[F.col(f"{EVENT}.{name}") for name in ("event_id", "user_id", "event_type", "product_id", "event_timestamp", "revenue")],
         F.when(F.col("reason").isNull(), F.sort_array(F.map_keys(F.col(FIELDS)))).alias("present_keys"),
     )
     return doc.select(*messages.columns, F.inline(F.array(record)))

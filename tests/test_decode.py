@@ -93,6 +93,35 @@ def test_hand_made_payloads(spark):
         assert plain_decode(payload)[0] == expected, payload
 
 
+# Odd but valid fields made up for this test, with the text or the number that they give.
+FIELDS = [
+    ("user_id", "7.0", "7.0"),
+    ("user_id", "12345678901234567890123456789012345678901", "12345678901234567890123456789012345678901"),
+    ("user_id", "12345678901234567890123456789012345678902", "12345678901234567890123456789012345678902"),
+    ("product_id", '{ "b":1, "a":2.5, "s":"x  y" }', '{"b":1,"a":2.5,"s":"x  y"}'),
+    ("event_type", '[true, null, "\\u00e9"]', '[true,null,"é"]'),
+    ("event_id", '"  as sent \\n"', "  as sent \n"),
+    ("event_id", "false", "false"),
+    ("revenue", "-0.0", "-0.0"),
+    ("revenue", "0.1234567890123456789", "0.12345678901234568"),
+    ("event_timestamp", "123456789012345678901234567890", "1.2345678901234568e+29"),
+]
+
+
+def test_fields_keep_their_exact_values(spark):
+    rows = [(str(i), None, bytearray(f'{{"{name}": {value}}}'.encode())) for i, (name, value, _) in enumerate(FIELDS)]
+    parsed = {r.message_id: r for r in ingest.parse_events(ingest.decode(spark.createDataFrame(rows, S.MESSAGE_SCHEMA))).collect()}
+    # repr tells -0.0 from 0.0.
+    got = [parsed[str(i)][name] for i, (name, _, _) in enumerate(FIELDS)]
+    assert [v if isinstance(v, str) else repr(v) for v in got] == [want for _, _, want in FIELDS]
+
+
+def test_negative_zero_revenue_keeps_its_sign_in_the_cell(spark):
+    rows = [("1", None, bytearray(b'{"event_timestamp": 1, "revenue": -0.0}'))]
+    cells_out = ingest.timeline_cells(ingest.decode(spark.createDataFrame(rows, S.MESSAGE_SCHEMA)))
+    assert {r.qualifier: r.value for r in cells_out.collect()}["revenue"] == "-0.0"
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_decode_matches_plain_reading_on_tables(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
