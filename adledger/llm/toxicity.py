@@ -75,19 +75,25 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Fit a model on labelled documents: at most ``per_class`` toxic and as many clean ones.
 
-    The bound keeps the training set on one machine however large the corpus
-    is.  Rows without text or label are left out.
+    The bound lets one task hold the training set however large the corpus is.
+    Rows without text or label are left out.  A document counts once: as toxic if
+    any of its labels says so, with the first text in order if its id repeats.
     """
-    known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
-    ids = [
-        row.doc_id
-        for value in (0, 1)
-        for row in known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()
-    ]
-    sample = known.sparkSession.createDataFrame([(i,) for i in ids], "doc_id long").join(known, "doc_id")
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id").toPandas()
-    rows = rows.sort_values(["doc_id", "text"])
-    return fit(rows.text.tolist(), rows.toxic.to_numpy())
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    sample = known.where("toxic = 1").orderBy(*order).limit(per_class).unionByName(known.where("toxic = 0").orderBy(*order).limit(per_class))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id")
+        model = fit(rows.text.tolist(), rows.toxic.to_numpy())
+        return pd.DataFrame({"margins": [model.margins.tobytes()], "bias": [model.bias]})
+
+    fitted = texts.groupBy().applyInPandas(learn, "margins binary, bias double").first()
+    if fitted is None:
+        return fit([], np.zeros(0))
+    return ToxicityModel(np.frombuffer(bytes(fitted.margins), np.float32), fitted.bias)
 
 
 def word_margins(text: str, weights: np.ndarray) -> np.ndarray:

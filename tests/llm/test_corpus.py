@@ -346,6 +346,29 @@ def test_toxicity_of_unseen_texts_and_spellings(spark, docs, none):
     assert none.select(empty.column(F.col("text"))).count() == 0
 
 
+def test_repeated_labels_and_ids_do_not_enlarge_the_training_set(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 20, prose(i, 9)) for i in range(200)] + [(None, "no id"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i % 20, i % 2) for i in range(400)] + [(None, 1), (1, None), (5, 0)], "doc_id long, toxic int")
+    # The model's size tells how many rows each class gave.
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: toxicity.ToxicityModel(np.float32([len(texts), len(set(texts))]), float(sum(toxic))))
+    model = toxicity.train(docs, labels, per_class=7)
+    assert model.margins.tolist() == [14, 14] and model.bias == 7
+
+
+def test_very_long_white_space_keeps_its_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
+    texts = ["a" + space * 1_100_000 + "b<|endoftext|>" for space in (" ", "\n")]
+    counts = [len(reference.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert [Encoder(default_vocabulary()).ids(t) for t in texts] == [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_tokens for r in token_counts.count_tokens(table).orderBy("doc_id").collect()] == counts
+    pieces = packing.pack_documents(table).groupBy("doc_id").agg(F.sum("length").alias("n")).orderBy("doc_id").collect()
+    # One more id ends each document.
+    assert [r.n - 1 for r in pieces] == counts
+
+
 def test_language_of_held_out_documents(spark, sf_dir, docs, none):
     table = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
