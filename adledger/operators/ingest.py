@@ -13,25 +13,26 @@ from adledger import schemas as S
 from adledger.functions import cells, keys, payload, time
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, mend: bool = False) -> DataFrame:
     """Every delivery with its parse outcome, key outcome and timeline key.
 
     Adds ``stage``/``reason`` (null for keyable events), the parsed fields,
     ``row_key`` (null unless keyable) and ``keyable``.  This is the single
-    parse that every ingest output derives from.
+    parse that every ingest output derives from.  ``mend`` overlooks known
+    producers' faults (see ``payload.decode_payloads``).
     """
-    d = payload.decode_payloads(messages)
+    d = payload.decode_payloads(messages, mend)
     inv = keys.inverted_ms("event_timestamp")
     parsed = F.col("stage").isNull()
     keyable = parsed & F.col("event_timestamp").isNotNull() & inv.isNotNull()
-    return (
-        d.withColumn("keyable", keyable)
-        .withColumn("stage", F.when(parsed & ~keyable, F.lit(S.STAGE_KEY)).otherwise(F.col("stage")))
-        .withColumn(
-            "reason",
-            F.when(parsed & ~keyable, F.lit(S.REASON_NO_TIMESTAMP)).otherwise(F.col("reason")),
-        )
-        .withColumn("row_key", F.when(keyable, keys.row_key("user_id", "event_timestamp")))
+    # All at once: each expression reads the columns as the payload decode left them.
+    return d.withColumns(
+        {
+            "keyable": keyable,
+            "stage": F.when(parsed & ~keyable, F.lit(S.STAGE_KEY)).otherwise(F.col("stage")),
+            "reason": F.when(parsed & ~keyable, F.lit(S.REASON_NO_TIMESTAMP)).otherwise(F.col("reason")),
+            "row_key": F.when(keyable, keys.row_key("user_id", "event_timestamp")),
+        }
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators import audits, ingest, profiles, reports, sketches, timeline
+from adledger.operators import audience, audits, ingest, profiles, reports, sketches, timeline
 from adledger.session import configure
 from adledger.sources import shared_events, tables
 
@@ -147,6 +147,16 @@ def click_through_rate_by_product(spark, tables_dir):
     return reports.click_through_rate_by_product(_history(spark, tables_dir))
 
 
+def reach_by_frequency(spark, tables_dir):
+    """Users per product and number of ads seen, with their clicks, to set a frequency cap."""
+    return audience.reach_by_frequency(_history(spark, tables_dir))
+
+
+def weekly_retention(spark, tables_dir):
+    """Share of each week's new users who come back in later weeks."""
+    return audience.weekly_retention(_history(spark, tables_dir))
+
+
 def user_activity_summary(spark, tables_dir):
     """Per-user activity by type, revenue, first and last seen."""
     return reports.user_activity_summary(_history(spark, tables_dir))

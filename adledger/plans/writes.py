@@ -34,6 +34,17 @@ def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(out)
 
 
+def bill_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paid click billed once per day and product; disputed clicks go to a table of their own."""
+    from adledger.operators import billing, ingest
+
+    out = new_run_dir(configure(spark), "bill_clicks")
+    clicks = billing.clicks_once(ingest.parse_events(ingest.decode(tables.messages(spark, tables_dir))))
+    clicks.write.partitionBy("billed").parquet(f"{out}/clicks")
+    written = spark.read.schema(clicks.schema).parquet(f"{out}/clicks")
+    return billing.bill(written)
+
+
 def click_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click probabilities for the queued impressions, from a model trained on history."""
     from adledger.operators import ingest, propensity

@@ -87,7 +87,8 @@ def test_hand_made_payloads(spark):
     for i, (payload, expected) in enumerate(HAND_MADE):
         stage, reason = got_all[str(i)]
         if expected is None:
-            assert stage in (None, S.STAGE_KEY), (payload, stage, reason)
+            no_time = plain_decode(payload)[1].get("event_timestamp") is None
+            assert (stage, reason) == ((S.STAGE_KEY, S.REASON_NO_TIMESTAMP) if no_time else (None, None)), payload
         else:
             assert (stage, reason) == (S.STAGE_PARSE, expected), (payload, stage, reason)
         assert plain_decode(payload)[0] == expected, payload
