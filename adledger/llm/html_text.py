@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 import pickle
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -39,6 +40,8 @@ FRAME_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu modal nav navbar "
     "navigation newsletter notice popup promo related search share sidebar social sponsored subscribe toolbar widget complementary contentinfo".split()
 )
+# These also start the names of an article's parts, such as "related-work".
+WHOLE_NAMES = frozenset("header notice related search share social".split())
 # Two pages are copies if one has less than this share of text that the other lacks.
 OWN_TEXT = 0.02
 # Bytes of waiting pages that a task keeps in memory; more go to its temporary folder.
@@ -47,6 +50,11 @@ WAITING = 1 << 26
 BODY_TAGS = frozenset("html body main article".split())
 
 
+def names_frame(names: str) -> bool:
+    """Whether a class, id or role names a frame, itself ("ad") or by its first word ("ad-slot")."""
+    return any(name in FRAME_NAMES or re.split("[-_]", name)[0] in FRAME_NAMES - WHOLE_NAMES for name in names.lower().split())
+
+
 class Line(NamedTuple):
     text: str
     frame: bool  # inside an element that surrounds articles
@@ -81,7 +89,10 @@ class _Lines(HTMLParser):
             self.found.append((text, self.open[-1]))
 
     def lines(self) -> list[Line]:
+        has_article = self.elements[0].holds_article
         for element in self.elements[1:]:  # parents come before their children
+            # A form can wrap a whole page; beside or inside an article it is only a form.
+            element.named |= element.tag == "form" and has_article
             element.frame |= element.parent.frame or element.named and not element.holds_article
         return [Line(text, e.frame, e.article and not e.frame) for text, e in self.found]
 
@@ -94,8 +105,7 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         parent = self.open[-1]
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
-        named = tag not in BODY_TAGS and not FRAME_NAMES.isdisjoint(names)
+        named = tag not in BODY_TAGS and names_frame(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         if tag in INLINE and not named:
             return
         self.flush()

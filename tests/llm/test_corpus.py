@@ -328,6 +328,12 @@ def test_page_text_survives_names_that_sound_like_frames():
         assert text(f"<html><{tag} class='{name}'><p>Body.</p></{tag}>") == "Body."
     assert text("<div id=banner>Before.<div><article>Body.</article></div></div><div id=banner>Buy</div>") == "Before.\n\nBody."
     assert text("<head><title>T</title><body><form><p>Body.</p></form>") == "Body."
+    assert text("<article><p>Body.</p><form><p>Your name</p></form><p>End.</p></article>") == "Body.\n\nEnd."
+    assert text("<form>Search<article><p>Body.</p></article></form><form>Sign up</form>") == "Search\n\nBody."
+    for name in ("ad-slot", "comments-area", "cookie-banner", "ad_top"):
+        assert text(f"<article><p>Body.</p><div class='box {name}'>Buy</div></article>") == "Body."
+        assert text(f"<div class='{name}'><article><p>Body.</p></article></div>") == "Body."
+    assert text("<article><div class='related-work address'>Body.</div></article>") == "Body."
     assert text("<div class='box Sidebar'>Menu</div><p>Body. <span class=ad>Buy</span></p>") == "Body."
 
 
