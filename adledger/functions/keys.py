@@ -26,6 +26,15 @@ def user_text(user_col: str = "user_id") -> Column:
     return F.coalesce(F.col(user_col), F.lit("None"))
 
 
+# The characters with the Unicode White_Space property.
+_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def canonical_user(user: Column) -> Column:
+    """A user id without surrounding Unicode white space, lower-cased: equal for all its spellings."""
+    return F.lower(F.regexp_replace(user, f"^{_SPACE}+|{_SPACE}+$", ""))
+
+
 def row_key(user_col: str = "user_id", ts_seconds: str = "event_timestamp") -> Column:
     """Row key text; '#' inside the user text is not escaped, numbers are unpadded."""
     return F.concat(user_text(user_col), F.lit("#"), inverted_ms(ts_seconds).cast("string"))

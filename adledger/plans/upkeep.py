@@ -37,6 +37,29 @@ def erase_users(spark: SparkSession, history: str, timeline: str, users: list[st
     return every.groupBy("store", "user_id").agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
 
 
+def _merged_history(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("user_id", keys.canonical_user(F.col("user_id")))
+
+
+def _merged_timeline(rows: DataFrame) -> DataFrame:
+    user = keys.key_user("row_key")
+    merged = F.concat(keys.canonical_user(user), F.expr("substr(row_key, length(row_key) - length(substring_index(row_key, '#', -1)))"))
+    has_user = F.col("row_key").contains("#") & (user != "None")
+    place = [c for c in rows.columns if c not in ("row_key", "value")]
+    return rows.withColumn("row_key", F.when(has_user, merged).otherwise(F.col("row_key"))).groupBy("row_key", *place).agg(F.max("value").alias("value"))
+
+
+def merge_user_ids(spark: SparkSession, history: str, timeline: str, new_history: str, new_timeline: str) -> None:
+    """Copy both stores with one spelling for each user id, so that a lookup finds all events.
+
+    Surrounding white space and capitals of ids go; rows without a user stay as
+    they are.  Old versions change too.  Where versions of one batch then share key,
+    cell and time, the greatest value stays.
+    """
+    batches.rewrite_batches(spark, history, new_history, _merged_history)
+    batches.rewrite_batches(spark, timeline, new_timeline, _merged_timeline)
+
+
 def store_daily_revenue(history_rows: DataFrame, report: str, batch: int) -> None:
     """Add one ingest's share to the stored daily report, replacing an earlier attempt.
 

@@ -96,6 +96,20 @@ def test_erasure_takes_every_version_of_exactly_these_users(spark, root):
     assert stores.read_history(spark, f"{root}/history").count() == 7
 
 
+def test_merged_ids_change_nothing_else(spark, root):
+    names = ["U1 ", "u1", "\u2003u1", None, "None", "É"]
+    stores.write_history(spark.createDataFrame([(n, "click", "A", None, 0.5) for n in names], S.HISTORY_SCHEMA), f"{root}/history", 0)
+    cells = [("U1#1", "a"), (" u1#1", "b"), ("u1#2", "c"), ("A#B#3", "d"), ("None#1", "e"), (" None#1", "f"), ("No Mark", "g"), ("U1#-4", "h")]
+    cells = spark.createDataFrame([(k, "event_data", "event_type", v, at(1)) for k, v in cells], S.CELL_SCHEMA)
+    stores.write_timeline_batch(cells, f"{root}/timeline", 0)
+    stores.write_timeline_batch(cells.where("value = 'a'"), f"{root}/timeline", 1)
+    want = {("u1#1", "b", 0), ("u1#1", "a", 1), ("u1#2", "c", 0), ("a#b#3", "d", 0), ("None#1", "e", 0), ("none#1", "f", 0), ("No Mark", "g", 0), ("u1#-4", "h", 0)}
+    for old, new in (("", "/new"), ("/new", "/newer")):
+        upkeep.merge_user_ids(spark, f"{root}{old}/history", f"{root}{old}/timeline", f"{root}{new}/history", f"{root}{new}/timeline")
+        assert Counter(r.user_id for r in stores.read_history(spark, f"{root}{new}/history").collect()) == Counter(["u1"] * 3 + [None, "none", "é"])
+        assert bag(stores.read_timeline_store(spark, f"{root}{new}/timeline").select("row_key", "value", "batch")) == Counter(want)
+
+
 def test_restated_report_equals_a_new_one(spark, root):
     def rows(*events):
         return spark.createDataFrame([("u", kind, product, time, revenue) for kind, product, time, revenue in events], S.HISTORY_SCHEMA)
