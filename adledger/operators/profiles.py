@@ -117,14 +117,18 @@ def rank_sorted_export(exported: DataFrame) -> DataFrame:
     )
 
 
-def request_outcome_summary(answers: DataFrame) -> DataFrame:
-    """Requests per received hour and status, with distinct requested ids."""
-    return (
-        answers.groupBy(time.utc_hour("received_at").alias("hour"), "status")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.countDistinct("user_id").alias("distinct_users"),
-        )
+def request_outcome_summary(requests: DataFrame, cells: DataFrame) -> DataFrame:
+    """Requests per received hour and status, with distinct requested ids.
+
+    A status only needs to know whether the timeline has the user, so no profile
+    is built.
+    """
+    known = requested_cells(requests, cells).select(keys.key_user("row_key").alias("user_id")).distinct()
+    no_profile = {"event_count": F.lit(None).cast("int"), "recent_events": F.lit(None).cast(f"array<{S.EVENT_STRUCT}>")}
+    answers = lookup_profiles(requests, known.withColumns(no_profile))
+    return answers.groupBy(time.utc_hour("received_at").alias("hour"), "status").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct("user_id").alias("distinct_users"),
     )
 
 

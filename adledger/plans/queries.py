@@ -295,7 +295,7 @@ def literal_profile_scan(spark, tables_dir):
 
 def request_outcome_summary(spark, tables_dir):
     """Lookup outcomes per received hour and status."""
-    return profiles.request_outcome_summary(lookup_profiles(spark, tables_dir))
+    return profiles.request_outcome_summary(tables.lookup_requests(configure(spark), tables_dir), _snapshot(spark, tables_dir))
 
 
 def most_requested_users(spark, tables_dir):

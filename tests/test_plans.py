@@ -36,6 +36,10 @@ def test_reports_aggregate_before_shuffling(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(event_timestamp)]" in text
 
 
+def test_attribution_scans_the_history_twice(spark, sf_dir):
+    assert plan_text(queries.last_click_attribution(spark, sf_dir)).count("FileScan") == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n)) and n.islower()
