@@ -87,11 +87,14 @@ def with_cells(keyable: DataFrame) -> DataFrame:
     )
 
 
-def timeline_cells(decoded: DataFrame) -> DataFrame:
-    """Three cells per keyable delivery, in family event_data (long form)."""
+def timeline_cells(decoded: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """Three cells per keyable delivery, in family event_data (long form).
+
+    ``columns`` of the delivery with its cells come first, by default its message_id.
+    """
     wide = with_cells(keyable_events(decoded))
     return wide.select(
-        "message_id",
+        *(columns or ("message_id",)),
         "row_key",
         F.lit(S.EVENT_FAMILY).alias("family"),
         F.inline(

@@ -32,19 +32,18 @@ def user_profiles(rows: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def lookup_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def lookup_profiles(requests: DataFrame, profiles: DataFrame, also_on: tuple[str, ...] = ()) -> DataFrame:
     """Answer every request: 400 for null or '', 404 for an unknown id, else 200.
 
-    Ids match exactly.  One left join on user_id; adaptive execution picks a
+    Ids match exactly, and so do the columns ``also_on``.  One left join on user_id; adaptive execution picks a
     broadcast when the profiles turn out small and otherwise splits the
     partition of a hot requested user.
     """
     valid = F.col("r.user_id").isNotNull() & (F.col("r.user_id") != "")
-    joined = requests.alias("r").join(
-        profiles.alias("p"),
-        valid & (F.col("r.user_id") == F.col("p.user_id")),
-        "left",
-    )
+    same = valid
+    for name in ("user_id", *also_on):
+        same = same & (F.col(f"r.{name}") == F.col(f"p.{name}"))
+    joined = requests.alias("r").join(profiles.alias("p"), same, "left")
     empty = F.array().cast(f"array<{S.EVENT_STRUCT}>")
     return joined.select(
         F.col("r.request_id").alias("request_id"),

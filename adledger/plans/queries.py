@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators import audience, audits, ingest, profiles, reports, sketches, timeline
+from adledger.operators import audience, audits, ingest, profiles, replay, reports, sketches, timeline
 from adledger.session import configure
 from adledger.sources import shared_events, tables
 
@@ -152,6 +152,11 @@ def reach_by_frequency(spark, tables_dir):
     return audience.reach_by_frequency(_history(spark, tables_dir))
 
 
+def conversion_funnel(spark, tables_dir):
+    """Users per product who saw its ad, then clicked, then converted, and how long each step took."""
+    return audience.conversion_funnel(_history(spark, tables_dir))
+
+
 def weekly_retention(spark, tables_dir):
     """Share of each week's new users who come back in later weeks."""
     return audience.weekly_retention(_history(spark, tables_dir))
@@ -287,6 +292,12 @@ def lookup_profiles(spark, tables_dir):
     return profiles.lookup_profiles(requests, profiles.user_profiles(rows, LOOKUP_SIZE))
 
 
+def replay_lookups(spark, tables_dir):
+    """Every lookup request answered from the timeline as it stood when the request came."""
+    requests = tables.lookup_requests(configure(spark), tables_dir)
+    return replay.replay_lookups(requests, replay.written_cells(_snapshot(spark, tables_dir), _decoded(spark, tables_dir)), LOOKUP_SIZE)
+
+
 def literal_profile_scan(spark, tables_dir):
     """Every request replayed as a literal start-key scan."""
     requests = tables.lookup_requests(configure(spark), tables_dir)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adledger import schemas as S
-from adledger.functions import keys
+from adledger.functions import keys, time
 from adledger.operators import ingest, reports
+from adledger.operators import timeline as timeline_ops
 from adledger.plans import batches, jobs, stores
 
 
@@ -130,3 +131,64 @@ def reingest_rejects(
     return mended.select(
         "message_id", "publish_time", "old_reason", outcome.alias("outcome"), F.col("reason").alias("new_reason"), "event_timestamp", "revenue", "row_key"
     )
+
+
+_EVENT = ["row_key", "user_id", *S.CELL_QUALIFIERS]
+
+
+def missing_events(history: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Events that only one store holds: missing_from ('history' or 'timeline'), ms and the timeline's columns.
+
+    ``timeline`` has one flat row per key.  An event is a user text and an epoch
+    millisecond.  The stores round differently, so one millisecond apart counts as
+    the same.  Keys without a time in the years 1 to 9999 are left out.
+
+    Every event is also noted, without its cells, at the milliseconds next to it.
+    One grouping then shows for each place which stores know it.
+    """
+    number = keys.key_number("row_key")
+    ms = F.when(number.rlike(r"^-?[0-9]+\z"), F.expr(f"try_subtract({S.MAX_TIMESTAMP_MS}L, try_cast(substring_index(row_key, '#', -1) AS BIGINT))"))
+    sides = [("history", jobs.rebuild_timeline_rows(history)), ("timeline", timeline.where(F.col("row_key").contains("#")))]
+    noted = None
+    for store, rows in sides:
+        events = rows.select(F.lit(store).alias("store"), ms.alias("ms"), F.struct(*_EVENT).alias("event"), "user_id")
+        events = events.where(F.col("ms").between(time.MIN_MICROS // 1000, time.END_MICROS // 1000 - 1))
+        no_event = F.lit(None).cast(events.schema["event"].dataType)
+        places = F.array(*[F.struct((F.col("ms") + d).alias("ms"), (F.col("event") if d == 0 else no_event).alias("event")) for d in (-1, 0, 1)])
+        side = events.select("store", "user_id", F.inline(places))
+        noted = side if noted is None else noted.unionByName(side)
+    known = noted.groupBy("user_id", "ms").agg(
+        F.min("store").alias("first_store"), F.max("store").alias("last_store"), F.max("event").alias("event")
+    )
+    alone = known.where("first_store = last_store AND event IS NOT NULL")
+    other = F.when(F.col("first_store") == "history", "timeline").otherwise("history")
+    return alone.select(other.alias("missing_from"), "ms", "event.*")
+
+
+def reconcile_stores(spark: SparkSession, history: str, timeline: str, batch: int, staging: str) -> DataFrame:
+    """Restore events that only one store holds in the other, as when one of an ingest's two writes failed.
+
+    They become batch ``batch`` of the store that lacked them; existing rows stay as
+    they are.  What an earlier attempt wrote as this batch is not counted as held, so
+    the job can run again.  Returns the events that were missing.
+    """
+    other_batches = F.col("batch") != batch
+    held = stores.read_history(spark, history, with_batch=True).where(other_batches).select(*S.HISTORY_COLUMNS)
+    current = timeline_ops.resolve_store(stores.read_timeline_store(spark, timeline).where(other_batches))
+    path = f"{staging}/run={batches.new_run_id()}"
+    missing_events(held, current).withColumn("found_at", F.current_timestamp()).write.parquet(path)
+    missing = spark.read.parquet(path)
+
+    def stored(cell: str) -> F.Column:
+        return F.when(~F.col(cell).isin("None", ""), F.col(cell))
+
+    restored = missing.where("missing_from = 'history'").select(
+        F.when(F.col("user_id") != "None", F.col("user_id")).alias("user_id"),
+        stored("event_type").alias("event_type"),
+        stored("product_id").alias("product_id"),
+        F.timestamp_millis("ms").alias("event_timestamp"),
+        F.col("revenue").try_cast("double").alias("revenue"),
+    )
+    stores.write_history(restored, history, batch)
+    stores.write_timeline_batch(stores.rows_as_versions(missing.where("missing_from = 'timeline'"), "found_at"), timeline, batch)
+    return missing.select("missing_from", *_EVENT)

@@ -11,6 +11,7 @@ import pytest
 from adledger import schemas as S
 from adledger.operators import billing, ingest, reports
 from adledger.plans import queries, stores, upkeep, writes
+from adledger.sources import tables
 
 
 def bag(df):
@@ -170,3 +171,44 @@ def test_mended_rejects_reach_both_stores_once(spark, root):
     # Nothing is left to mend.
     assert {r.outcome for r in run(f"{root}/new", f"{root}/newer", 3).values()} == {"rejected"}
     assert stores.read_history(spark, f"{root}/history").count() == 5
+
+
+def plain_missing(history, timeline):
+    """(missing_from, user, ms) by looking every event up in the other store."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    held = set()
+    for r in history:
+        if r.event_timestamp is not None:
+            micros = (r.event_timestamp.astimezone(dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1)
+            held.add((r.user_id or ("None" if r.user_id is None else ""), int(micros / 1000)))
+    shown = set()
+    for r in timeline:
+        user, mark, number = r.row_key.rpartition("#")
+        if mark and number.lstrip("-").isdigit() and -62135596800000 <= S.MAX_TIMESTAMP_MS - int(number) < 253402300800000:
+            shown.add((user, S.MAX_TIMESTAMP_MS - int(number)))
+    out = set()
+    for name, mine, other in (("timeline", held, shown), ("history", shown, held)):
+        out |= {(name, u, m) for u, m in mine if not {(u, m - 1), (u, m), (u, m + 1)} & other}
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_missing_events_are_restored_once(spark, data_root, root, folder):
+    history, timeline = f"{root}/history", f"{root}/timeline"
+    stores.write_history(tables.history(spark, f"{data_root}/{folder}"), history, 0)
+    stores.write_timeline_batch(tables.timeline_snapshot(spark, f"{data_root}/{folder}"), timeline, 0)
+    old_history, old_rows = stores.read_history(spark, history), stores.current_timeline(spark, timeline).drop("batch")
+    want, before = plain_missing(old_history.collect(), old_rows.collect()), (bag(old_history), bag(old_rows))
+
+    missing = upkeep.reconcile_stores(spark, history, timeline, 1, f"{root}/staging")
+    found = [(r.missing_from, r.user_id, S.MAX_TIMESTAMP_MS - int(r.row_key.rpartition("#")[2])) for r in missing.collect()]
+    assert len(found) == len(set(found)) and set(found) == want
+    after = bag(stores.read_history(spark, history)), bag(stores.current_timeline(spark, timeline).drop("batch"))
+    assert all(not old - new for old, new in zip(before, after))
+    assert [sum(new.values()) - sum(old.values()) for old, new in zip(before, after)] == [
+        sum(m[0] == store for m in want) for store in ("history", "timeline")
+    ]
+    # The same batch again gives the same stores; a further one finds nothing.
+    assert bag(upkeep.reconcile_stores(spark, history, timeline, 1, f"{root}/staging")) == bag(missing)
+    assert after == (bag(stores.read_history(spark, history)), bag(stores.current_timeline(spark, timeline).drop("batch")))
+    assert upkeep.reconcile_stores(spark, history, timeline, 2, f"{root}/staging").count() == 0
