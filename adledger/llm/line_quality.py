@@ -1,7 +1,8 @@
 """Line-first quality rules.
 
-Every line is judged on its own: does it hold a sentence, or is it a row of
-menu items, shouting, symbol noise or standing boilerplate?  Failing lines are
+Every line is judged: does it hold a sentence, or is it a menu, shouting, symbol
+noise or standing boilerplate?  A sentence may be wrapped over several lines, and
+a menu may have an item on each.  Failing lines are
 removed, and a document that loses too much of its text is rejected.  Counts
 over the whole text add the usual document rules: too short, too repetitive.
 """
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 SYMBOLS = "#*$%&|<>"
-SENTENCE_MARK = re.compile(r"[.!?…。！？]")
+# Latin and CJK marks, then those of Indic, Arabic, Armenian, Ethiopic, Burmese and Khmer script.
+SENTENCE_MARK = re.compile(r"[.!?…。！？।॥؟۔։።။។]")
+# A line up to this length may be a heading; so many in a row are a menu.
+SHORT_LINE, MENU_LINES = 5, 8
+# Text is wrapped at most at this width; a longer line stands for itself.
+WRAP_WIDTH = 120
 # Phrases of notices that sites repeat on every page.
 BOILERPLATE = re.compile(
     r"all rights reserved|licensed under|public license|terms of (use|service)|privacy policy|cookie|javascript|"
@@ -30,20 +36,50 @@ MIN_WORDS, MAX_REPEATED = 50, 0.5
 MAX_LOST = 0.5
 
 
-def line_fails(words: list[str], line: str) -> str | None:
-    """The rule that a line breaks, or None.  ``words`` are the line's words."""
+def line_fails(words: list[str], line: str, ends: bool = False) -> str | None:
+    """The rule that a line breaks, or None.  ``words`` are the line's words.
+
+    ``ends`` says that the line's last sentence ends on a later line.
+    """
     n = len(words)
     if sum(map(line.count, SYMBOLS)) > 0.1 * n + 1:
         return "navigation" if "|" in line else "symbols"
     if line.count("!") > 0.3 * n + 2:
         return "punctuation"
-    if n > 5 and not SENTENCE_MARK.search(line):
+    if n > SHORT_LINE and not ends and not SENTENCE_MARK.search(line):
         return "punctuation"
     if n <= 25 and BOILERPLATE.search(line):
         return "boilerplate"
     return None
 
 
+def _context(lines: list[str], words: list[list[str]]) -> tuple[set[int], set[int]]:
+    """Numbers of the lines whose sentence ends on a later line, and of those in menus.
+
+    A line is wrapped if the next line's first word would have made it wider than
+    every line around it.  Lines belong together until one has no words.
+    """
+    ends, menus = set(), set()
+    start = 0
+    while start < len(lines):
+        stop = start
+        while stop < len(lines) and words[stop]:
+            stop += 1
+        widest = max(map(len, lines[start:stop]), default=0)
+        marked, run = False, 0
+        for i in range(stop - 1, start - 1, -1):
+            wrapped = i + 1 < stop and widest <= WRAP_WIDTH and len(lines[i]) + 1 + len(words[i + 1][0]) > widest
+            has_mark = bool(SENTENCE_MARK.search(lines[i]))
+            if wrapped and marked:
+                ends.add(i)
+            marked = has_mark or (wrapped and marked)
+            run = run + 1 if not marked and len(words[i]) <= SHORT_LINE else 0
+            if run >= MENU_LINES:
+                menus.update(range(i, i + MENU_LINES))
+        start = stop + 1
+    return ends, menus
+
+
 def _repeated_words(words: list[str]) -> int:
     """Words inside 3-word windows that occur twice or more in the text."""
     if len(words) < 4:
@@ -70,14 +106,16 @@ def judge(text: str | None) -> tuple[int, int, int, int, int, bool, bool, int, s
     words: list[str] = []
     duplicates = lost = 0
     cleaned = []
-    for line in text.split("\n"):
-        # White space as in the word pattern: ASCII only, which str.split() without an argument is not.
-        in_line = [w.decode() for w in line.encode("utf-8", "replace").split()]
+    lines = text.split("\n")
+    # White space as in the word pattern: ASCII only, which str.split() without an argument is not.
+    words_of = [[w.decode() for w in line.encode("utf-8", "replace").split()] for line in lines]
+    ends, menus = _context(lines, words_of)
+    for i, (line, in_line) in enumerate(zip(lines, words_of)):
         words += in_line
         repeated = bool(in_line) and line in seen
         duplicates += repeated
         seen.add(line)
-        if in_line and (repeated or line_fails(in_line, line)):
+        if in_line and (repeated or i in menus or line_fails(in_line, line, i in ends)):
             lost += len(in_line)
         else:
             cleaned.append(line)

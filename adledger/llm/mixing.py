@@ -2,24 +2,27 @@
 
 Each source gets a target number of words.  Its documents are taken as often
 in full as the target allows (whole copies, certain for every document); the
-remainder is a sample.  A document's rank in it is its random odds divided by
-its odds of inclusion, and the sample takes ranks in order until the words are
+remainder is a sample.  A document's odds of inclusion grow with its length, so
+that long coherent texts are preferred to scraps.  Its rank is its random odds
+divided by those odds, and the sample takes ranks in order until the words are
 used up, so its size is fixed although membership is random.
 
-Randomness comes from a hash of doc_id: reruns agree.
+Randomness comes from a hash of doc_id and text: reruns agree, and documents
+without an id still differ.  Rows that repeat both are taken all or none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adledger.llm.common import free_name, saved, word_count
 
 # Documents near the cut of a source that are fitted one by one.
 ZONE = 400
-# Sources up to this number are broadcast (each at most ZONE document hashes, about 4 KB).
-BROADCAST_SOURCES = 2000
+# A document longer than this share of a source's sample comes after all shorter ones: where it
+# doesn't fit any more, it would leave a large gap.
+LARGE = 1 / 8
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3) -> DataFrame:
@@ -49,25 +52,32 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap
     return capped.select("source", "source_size", F.least("limit", F.coalesce(F.col("weight") * shared, "limit")).alias("target"))
 
 
-def _random(seed: int):
-    """A number strictly between 0 and 1 for each doc_id."""
-    return (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+def draw(seed: int = 0) -> Column:
+    """A random number strictly between 0 and 1 for each doc_id and text."""
+    return (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
 
 
-def _rank(u, chance):
-    """Pareto rank: random odds by odds of inclusion."""
-    return (u / (1 - u)) / (chance / (1 - chance))
+def _place() -> Column:
+    """Place of a document in its source's sample, from 0 to 2, in order of Pareto rank.
+
+    Rank r stands at r / (1 + r).  The cut is near rank 1, where places are spread
+    evenly whatever the odds; those of large documents start at 1.  A source of up to
+    ZONE documents needs no such order: all that follow its cut are tried singly.
+    """
+    large = (F.col("buckets") > 4) & (F.col("size") > LARGE * F.col("rest"))
+    odds = F.col("mean_odds") * F.greatest("size", F.lit(1)) / F.col("mean_size")
+    rank = F.col("draw") / (1 - F.col("draw")) / odds
+    return rank / (1 + rank) + large.cast("int")
 
 
-def _bucket(u):
-    """Within a source all chances are equal, so ranks rise with ``u``, which is spread evenly whatever the chance."""
-    return F.floor(u * F.col("buckets"))
+def _bucket() -> Column:
+    return F.floor(_place() * F.col("buckets"))
 
 
-def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3, seed: int = 0) -> DataFrame:
-    """Per source: target, whole copies, chance and the cut of its sample.
+def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3) -> DataFrame:
+    """Per source: target, whole copies, mean odds and the cut of its sample.
 
-    ``sized`` has doc_id, source and size.  Documents are counted in rank
+    ``sized`` has source, size and draw.  Documents are counted in rank
     buckets of about ZONE / 4; only those of the buckets around the cut are
     looked at singly and taken in order of rank while they fit.
     """
@@ -79,14 +89,16 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: floa
         .join(by_source.select(F.col("source").alias("n_source"), "n_docs"), F.col("s").eqNullSafe(F.col("n_source")))
         .withColumn("copies", F.floor(ratio))
         .withColumn("chance", F.least(F.greatest(ratio - F.col("copies"), F.lit(1e-9)), F.lit(1 - 1e-9)))
+        .withColumn("mean_odds", F.col("chance") / (1 - F.col("chance")))
+        .withColumn("mean_size", F.greatest(F.col("source_size") / F.col("n_docs"), F.lit(1.0)))
         .withColumn("rest", F.greatest(F.col("target") - F.col("copies") * F.col("source_size"), F.lit(0.0)))
         .withColumn("buckets", F.least(F.ceil(F.col("n_docs") * 4 / ZONE), F.lit(1 << 20)))
-        .select(F.col("s").alias("source"), "source_size", "target", "copies", "chance", "rest", "buckets")
+        .select(F.col("s").alias("source"), "source_size", "target", "copies", "mean_odds", "mean_size", "rest", "buckets")
     )
     sources = saved(sources, "mix_sources")
     # Whole copies alone reach the target of a source without a rest.
-    sampled = with_source(sized.select("doc_id", "source", "size"), sources.where("rest > 0"))
-    ranked = sampled.withColumn("bucket", _bucket(_random(seed)))
+    sampled = with_source(sized.select("source", "size", "draw"), sources.where("rest > 0"))
+    ranked = sampled.withColumn("bucket", _bucket())
     counts = ranked.groupBy("source", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("docs"), F.first("rest").alias("rest"))
     so_far = Window.partitionBy("source").orderBy("bucket")
     filled = counts.withColumn("upto", F.sum("words").over(so_far)).withColumn("before", F.col("upto") - F.col("words"))
@@ -97,15 +109,15 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: floa
     zone = saved(
         sources.alias("a").join(zone.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select("a.*", "cut", "last", "room"), "mix_zone"
     )
-    near = with_source(sized.select("doc_id", "source", "size"), zone).withColumn("rank", _rank(_random(seed), F.col("chance")))
-    near = near.where(_bucket(_random(seed)).between(F.col("cut"), F.col("last")))
-    fitted = near.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("rank", "size"))).alias("near"), F.first("room").alias("room"))
+    near = with_source(sized.select("source", "size", "draw"), zone).withColumn("place", _place())
+    near = near.where(_bucket().between(F.col("cut"), F.col("last"))).groupBy("source", "place").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
+    fitted = near.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("place", "size"))).alias("near"), F.first("room").alias("room"))
     start = F.struct(F.col("room").cast("double").alias("left"), F.array().cast("array<double>").alias("taken"))
     fill = F.aggregate(
         "near",
         start,
         lambda acc, d: F.when(
-            d["size"] <= acc["left"], F.struct((acc["left"] - d["size"]).alias("left"), F.array_append(acc["taken"], d["rank"]).alias("taken"))
+            d["size"] <= acc["left"], F.struct((acc["left"] - d["size"]).alias("left"), F.array_append(acc["taken"], d["place"]).alias("taken"))
         ).otherwise(acc),
     )
     fitted = fitted.select("source", fill["taken"].alias("extra"))
@@ -114,35 +126,40 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: floa
 
 
 def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join each document with its source's row; null is a source like any other."""
+    """Join each document with its source's row; null is a source like any other.
+
+    Adaptive execution broadcasts the sources if they are few, and else splits a
+    large source's documents over several tasks.
+    """
     right = sources.withColumnRenamed("source", "_of_source")
-    if sources.count() <= BROADCAST_SOURCES:
-        right = F.broadcast(right)
     return docs.join(right, docs["source"].eqNullSafe(right["_of_source"])).drop("_of_source")
 
 
-def copies_taken(seed: int = 0):
-    """How often a document joined with its source's plan is taken."""
-    rank = _rank(_random(seed), F.col("chance"))
+def copies_taken() -> Column:
+    """How often a document (size, draw) joined with its source's plan is taken."""
     # Without a cut the rest takes every document of the source.
-    before = _bucket(_random(seed)) < F.col("cut")
-    sampled = (F.col("rest") > 0) & (F.col("cut").isNull() | before | F.coalesce(F.array_contains("extra", rank), F.lit(False)))
+    before = _bucket() < F.col("cut")
+    sampled = (F.col("rest") > 0) & (F.col("cut").isNull() | before | F.coalesce(F.array_contains("extra", _place()), F.lit(False)))
     return F.col("copies") + sampled.cast("long")
 
 
-def mix_report(docs: DataFrame, **settings) -> DataFrame:
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    return saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw(seed).alias("draw")), "document_sizes")
+
+
+def mix_report(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
     """What the mix takes of every document: doc_id, size, source_size, target, taken."""
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
+    sized = _sized(docs, seed)
     return with_source(sized, plan_mix(sized, **settings)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies_taken()).alias("taken")
     )
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 0, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
-    plan = plan_mix(sized, **settings)
+    plan = plan_mix(_sized(docs, seed), **settings)
     packed = free_name(docs, "_row")
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias(packed), "doc_id", "source")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias(packed)
+    rows = docs.select(whole, "source", word_count(F.col("text")).alias("size"), draw(seed).alias("draw"))
     taken = with_source(rows, plan).select(packed, F.explode(F.array_repeat(F.lit(1), copies_taken().cast("int"))))
     return taken.select(f"{packed}.*")

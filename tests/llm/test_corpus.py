@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 import zlib
 from array import array
 from collections import Counter
@@ -182,7 +183,8 @@ def test_source_mix(docs, none):
 
 @pytest.mark.parametrize("weights", [(1,), (1, 1.00001), (1, 3)])
 def test_source_mix_fits_few_documents_singly(spark, weights):
-    sized = spark.range(40_000).selectExpr("id AS doc_id", f"concat('s', id % {len(weights)}) AS source", "10L AS size")
+    sized = spark.range(40_000).selectExpr("id AS doc_id", f"concat('s', id % {len(weights)}) AS source", "10L AS size", "'' AS text")
+    sized = sized.withColumn("draw", mixing.draw())
     plan = mixing.plan_mix(sized, weights)
     taken = mixing.with_source(sized, plan).groupBy("source").agg(F.sum(F.col("size") * mixing.copies_taken()).alias("words"))
     words = {r.source: r.words for r in taken.collect()}
@@ -191,6 +193,37 @@ def test_source_mix_fits_few_documents_singly(spark, weights):
         assert r.target - 10 < words[r.source] <= r.target
 
 
+def mix_of(spark, rows, **settings):
+    """Words taken and target of each source, and the report's rows."""
+    report = mixing.mix_report(spark.createDataFrame(rows, "doc_id long, source string, text string"), **settings).collect()
+    words = Counter()
+    for r in report:
+        words[r.target] += r.taken
+    return words, report
+
+
+def test_source_mix_prefers_long_documents(spark):
+    # The first source gives half of its words: by odds, texts of 90 words are taken far more often than those of 10.
+    rows = [(i, "a", f"{i} " + "w " * (89 if i % 2 else 9)) for i in range(2000)] + [(-1 - i, "b", "w " * 50) for i in range(600)]
+    words, report = mix_of(spark, rows, weights=(5, 8))
+    assert len(words) == 2
+    assert all(abs(n - target) <= 0.01 * target for target, n in words.items())
+    share = {size: sum(r.taken > 0 for r in report if r.size == size and r.doc_id >= 0) / 1000 for size in (10, 90)}
+    odds = {size: p / (1 - p) for size, p in share.items()}
+    assert 0.5 * 9 < odds[90] / odds[10] < 2 * 9
+
+
+def test_source_mix_meets_its_targets_without_ids_and_with_huge_documents(spark):
+    rows = [(None if i % 2 else i, "abc"[i % 3], f"text {i} " + "w " * (i % 40)) for i in range(6000)]
+    words, _ = mix_of(spark, rows)
+    assert len(words) == 3 and all(abs(n - target) <= 0.01 * target for target, n in words.items())
+    # One document has most words of its source, and two others more than a third of the rest.
+    rows += [(-1, "a", "w " * 300_000), (-2, "b", "w " * 20_000), (-3, "b", "v " * 20_000)]
+    words, report = mix_of(spark, rows)
+    for target, n in words.items():
+        assert abs(n - target) <= max(r.size for r in report if r.target == target) / 2 or abs(n - target) <= target / 8
+
+
 def test_token_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
@@ -275,6 +308,19 @@ def test_line_rules(docs, none):
     assert line_quality.clean_lines(docs).columns == docs.columns and line_quality.clean_lines(none).count() == 0
 
 
+def test_wrapped_paragraphs_and_other_scripts_stay_and_menus_go():
+    sentences = " ".join(" ".join(f"{w}{i}{k}" for k, w in enumerate(WORDS[:25])) + "." for i in range(6))
+    wrapped = "\n".join(textwrap.wrap(sentences, 60))
+    assert line_quality.judge(wrapped)[6:] == (True, 0, wrapped)
+    hindi = "\n\n".join(" ".join(f"शब्द{i}क{k}" for k in range(20)) + "।" for i in range(5))
+    assert line_quality.judge(hindi)[6:] == (True, 0, hindi)
+    menu = "\n".join(f"Item{i} page{i}" for i in range(60))
+    assert line_quality.judge(menu)[5:8] == (False, False, 120)
+    assert line_quality.judge(menu + "\n\n" + sentences)[6:] == (True, 120, "\n" + sentences)
+    # A long line of noise isn't made a sentence by the next one.
+    assert line_quality.judge("noise " * 100 + "\nA sentence follows.")[7] == 100
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T{0}</title><script>var a='<p>';</script></head><body><nav><a href=/x>Menu {0}</a></nav>"
