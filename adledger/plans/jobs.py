@@ -172,37 +172,30 @@ def rebuild_timeline_from_history(history: DataFrame, out_path: str) -> DataFram
     return history.sparkSession.read.parquet(out_path)
 
 
-def with_hourly_batch(decoded: DataFrame) -> DataFrame:
-    """Add ``b``: the UTC publish hour counted from the earliest keyable publish hour."""
-    hour = F.expr("unix_micros(publish_time) div 3600000000L")
-    # A one-row table: broadcasting it is bounded by construction.
-    first = decoded.where(F.col("keyable")).agg(F.min(hour).alias("h0"))
-    return decoded.withColumn("h", hour).crossJoin(F.broadcast(first)).withColumn("b", F.col("h") - F.col("h0"))
-
-
 def apply_hourly_batches(
     messages: DataFrame, store_path: str, staging_path: str, first_store_batch: int = 1
 ) -> int:
     """Apply keyable deliveries to the timeline store one publish hour at a time.
 
-    One distributed job decodes everything and resolves each hour's winning
-    versions, staged partitioned by hour.  Then batch b is committed as store
-    batch ``first_store_batch + b`` before batch b+1 starts; each commit reads
-    only its own staged partition.  Re-running a batch overwrites its
-    partition, so the result does not change.  Returns the number of batches
-    written; hours without keyable deliveries have none.
+    One distributed job decodes everything once and resolves each hour's winning
+    versions, staged partitioned by hour.  Batch b is the b-th UTC publish hour
+    counted from the earliest staged one.  It is committed as store batch
+    ``first_store_batch + b`` before batch b+1 starts; each commit reads only its
+    own staged partition.  Re-running a batch overwrites its partition, so the
+    result does not change.  Returns the number of batches written; hours without
+    keyable deliveries have none.
     No data passes through the driver.
     """
     spark = messages.sparkSession
-    decoded = with_hourly_batch(ingest.decode(messages)).where(F.col("keyable"))
-    wide = ingest.with_cells(decoded.select(*S.PARSED_COLUMNS, "b"))
-    per_key = wide.groupBy("b", "row_key").agg(
+    wide = ingest.with_cells(ingest.keyable_events(ingest.decode(messages)))
+    publish_hour = F.expr("unix_micros(publish_time) div 3600000000L").alias("hour")
+    per_key = wide.groupBy(publish_hour, "row_key").agg(
         F.expr(f"max_by({ingest.WINNER_CELLS}, {ingest.WINNER_ORDER})").alias("w"),
         F.max("publish_time").alias("written_at"),
     )
-    rows = per_key.select("b", "row_key", "w.*", "written_at")
+    rows = per_key.select("hour", "row_key", "w.*", "written_at")
     staged_versions = rows.select(
-        "b",
+        "hour",
         "row_key",
         F.lit(S.EVENT_FAMILY).alias("family"),
         F.inline(
@@ -211,16 +204,16 @@ def apply_hourly_batches(
         F.col("written_at").alias("cell_ts"),
     )
     staging = f"{staging_path}/run={batches.new_run_id()}"
-    staged_versions.repartitionByRange("b", "row_key").sortWithinPartitions("b", "row_key").write.mode("errorifexists").partitionBy("b").parquet(staging)
+    staged_versions.repartitionByRange("hour", "row_key").sortWithinPartitions("hour", "row_key").write.mode("errorifexists").partitionBy("hour").parquet(staging)
     staged = spark.read.schema(staged_versions.schema).parquet(staging)
     # One row per publish hour that has deliveries; empty hours cost nothing.
-    hours = sorted(r.b for r in staged.select("b").distinct().collect())
+    hours = sorted(r.hour for r in staged.select("hour").distinct().collect())
     if hours:
-        batches.check_numbers(spark, store_path, first_store_batch, first_store_batch + hours[-1], stores.JOB)
-    for b in hours:
+        batches.check_numbers(spark, store_path, first_store_batch, first_store_batch + hours[-1] - hours[0], stores.JOB)
+    for hour in hours:
         # The staged rows of an hour lie in one partition, sorted by key.
-        versions = staged.where(F.col("b") == b).select(*S.CELL_COLUMNS)
-        batches.write_run(versions, store_path, first_store_batch + b, stores.JOB)
+        versions = staged.where(F.col("hour") == hour).select(*S.CELL_COLUMNS)
+        batches.write_run(versions, store_path, first_store_batch + hour - hours[0], stores.JOB)
     return len(hours)
 
 

@@ -206,3 +206,19 @@ def test_hours_without_deliveries_write_no_batch(spark, root):
     assert jobs.apply_hourly_batches(rows, f"{root}/timeline", f"{root}/staging") == 2
     assert stores.current_timeline(spark, f"{root}/timeline").count() == 2
     assert jobs.apply_hourly_batches(rows.limit(0), f"{root}/none", f"{root}/staging") == 0
+
+
+def test_hourly_batches_decode_each_payload_once(spark, root):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(payload):
+        read.add(1)
+        return payload
+
+    rows = messages(spark, (1, "click", 1), (2, "view", 1)).withColumn("payload", counted("payload"))
+    rows = rows.withColumn("publish_time", F.expr("make_timestamp(2026, 3, 1, 4 + 2 * message_id, 0, 0)"))
+    assert jobs.apply_hourly_batches(rows, f"{root}/timeline", f"{root}/staging") == 2
+    assert read.value == 2
+    # Batches are counted from the earliest hour: 0 and 2.
+    assert {r.batch for r in jobs.merged_timeline(spark, f"{root}/timeline").collect()} == {0, 2}
