@@ -11,9 +11,8 @@ from adledger.functions import keys, time
 from adledger.operators import ingest
 from adledger.plans import batches, stores
 
-# Columns of the staged decode: everything the sinks need, the payload only
-# on rejected rows.
-_STAGED = [
+# Columns that the sinks need of a decode, besides the payload.
+_SINK_COLUMNS = [
     "message_id",
     "publish_time",
     "stage",
@@ -30,6 +29,11 @@ _STAGED = [
 ]
 
 
+def for_sinks(decoded: DataFrame) -> DataFrame:
+    """What the sinks need of a decode: the payload, its largest column, only on rejected rows."""
+    return decoded.select(*_SINK_COLUMNS, F.when(F.col("stage").isNotNull(), F.col("payload")).alias("payload"))
+
+
 def stage_decoded(messages: DataFrame, staging_root: str) -> DataFrame:
     """Decode every delivery once and write the result; both sinks read it back.
 
@@ -37,10 +41,7 @@ def stage_decoded(messages: DataFrame, staging_root: str) -> DataFrame:
     lineage, so a lost executor re-reads staged files instead of re-parsing
     payloads.
     """
-    decoded = ingest.decode(messages)
-    staged = decoded.select(
-        *_STAGED, F.when(F.col("stage").isNotNull(), F.col("payload")).alias("payload")
-    )
+    staged = for_sinks(ingest.decode(messages))
     path = f"{staging_root}/run={batches.new_run_id()}"
     staged.write.mode("errorifexists").parquet(path)
     return messages.sparkSession.read.parquet(path)

@@ -222,3 +222,21 @@ def test_hourly_batches_decode_each_payload_once(spark, root):
     assert read.value == 2
     # Batches are counted from the earliest hour: 0 and 2.
     assert {r.batch for r in jobs.merged_timeline(spark, f"{root}/timeline").collect()} == {0, 2}
+
+
+def test_a_micro_batch_keeps_only_rejected_payloads(spark, root, monkeypatch):
+    kept, outcomes = {}, stream_ingest.outcomes
+
+    def spy(decoded):
+        kept.update((r.message_id, r.payload) for r in decoded.select("message_id", "payload").collect())
+        return outcomes(decoded)
+
+    monkeypatch.setattr(stream_ingest, "outcomes", spy)
+    at = dt.datetime(2026, 3, 1)
+    # The second payload is broken on purpose.
+    rows = [("a", at, PAYLOAD.format(1, "click", 1_772_323_200).encode()), ("b", at, b"{broken")]
+    sinks = [f"{root}/{name}" for name in ("history", "timeline", "quarantine", "outcomes")]
+    stream_ingest.dual_write_batch(spark.createDataFrame(rows, S.MESSAGE_SCHEMA), 1, *sinks)
+    assert kept == {"a": None, "b": b"{broken"}
+    assert [(r.message_id, r.payload) for r in stores.read_quarantine(spark, sinks[2]).collect()] == [("b", b"{broken")]
+    assert stores.read_history(spark, sinks[0]).count() == 1
